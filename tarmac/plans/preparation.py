@@ -137,27 +137,71 @@ def impute_mean_per_file(spark: SparkSession, folder: str) -> DataFrame:
         "src_file", "column_name", "mean", "fill_value", "nulls_before")
 
 
+def _raw_labelled(raw: DataFrame) -> DataFrame:
+    """Raw rows whose arrival delay is readable by the number rule."""
+    from tarmac.functions.numbers import number_rule
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    return raw.where(number_rule(F.col(LABEL), types[LABEL]).isNotNull())
+
+
 def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Per kept column: null count and share among labelled rows, and whether it is dropped."""
-    labelled = labelled_flights(records(spark, folder))
-    cols = KEPT_NUMERIC + KEPT_CATEGORICAL
-    stats = column_stats(labelled, [], count_only=cols)
-    rows = [F.struct(F.lit(c).alias("column_name"),
-                     (F.col("n_rows") - F.col(f"{c}__n")).cast("long").alias("null_count"))
-            for c in cols]
-    long = stats.select("n_rows", F.explode(F.array(*rows)).alias("s"))
-    return long.select(
-        "s.column_name", F.col("n_rows").cast("long"), "s.null_count",
-        F.try_divide(F.col("s.null_count").cast("double"), F.col("n_rows").cast("double")).alias("null_share"),
-        (F.col("s.null_count") * SPARSE_DENOMINATOR > F.col("n_rows") * SPARSE_NUMERATOR).alias("dropped"))
+    """Per raw flight column: missing values among labelled rows and whether the
+    share is above 70% (compared exactly), which drops the column."""
+    from tarmac.operators.profiling import null_counts
+    counts = null_counts(_raw_labelled(records(spark, folder)), FLIGHT_COLUMNS)
+    return counts.select(
+        "column_name", "null_count", F.col("n_rows").cast("long"),
+        (F.col("null_count") * SPARSE_DENOMINATOR > F.col("n_rows") * SPARSE_NUMERATOR).alias("dropped"))
+
+
+DROP_SPARSE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE "{c}" IS NULL OR CAST("{c}" AS VARCHAR) = 'NA') AS null_count,
+        count(*) AS n_rows,
+        count(*) FILTER (WHERE "{c}" IS NULL OR CAST("{c}" AS VARCHAR) = 'NA') * 10 > count(*) * 7 AS dropped
+        FROM ontime_records WHERE {num('ArrDelay')} IS NOT NULL""" for c in FLIGHT_COLUMNS)
 
 
 def drop_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw flight column: distinct raw values among labelled rows; dropped when exactly one."""
     from tarmac.functions.numbers import number_rule
     from tarmac.operators.profiling import distinct_counts, value_frequencies
-    raw = records(spark, folder)
-    types = {f.name: f.dataType for f in raw.schema.fields}
-    lab = raw.where(number_rule(F.col(LABEL), types[LABEL]).isNotNull())
+    lab = _raw_labelled(records(spark, folder))
     counts = distinct_counts(value_frequencies(lab, FLIGHT_COLUMNS), FLIGHT_COLUMNS)
     return counts.select("column_name", "n_distinct", (F.col("n_distinct") == 1).alias("dropped"))
+
+
+DROP_CONSTANT_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(DISTINCT CAST("{c}" AS VARCHAR)) + max(CASE WHEN "{c}" IS NULL THEN 1 ELSE 0 END) AS n_distinct,
+        count(DISTINCT CAST("{c}" AS VARCHAR)) + max(CASE WHEN "{c}" IS NULL THEN 1 ELSE 0 END) = 1 AS dropped
+        FROM ontime_records WHERE {num('ArrDelay')} IS NOT NULL""" for c in FLIGHT_COLUMNS)
+
+
+# ---------------------------------------------------------------- SQL of the fitted tables
+
+_LAB_CTE = f"lab AS (SELECT * FROM ({typed_select()}) WHERE ArrDelay IS NOT NULL)"
+
+_DICT_CTE = _LAB_CTE + """,
+cnt AS (SELECT 'Origin' AS column_name, coalesce(Origin, '0') AS value, count(*) AS n_rows FROM lab GROUP BY 1, 2
+        UNION ALL SELECT 'Dest', coalesce(Dest, '0'), count(*) FROM lab GROUP BY 1, 2),
+dict AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value ASC) - 1 AS INTEGER) AS rank FROM cnt)"""
+
+AIRPORT_TIERS_SQL = f"""WITH {_DICT_CTE}
+SELECT column_name, value, n_rows, rank, CASE WHEN rank < 10 THEN 0.0 WHEN rank < 20 THEN 1.0 ELSE 2.0 END AS tier FROM dict"""
+
+FREQUENCY_INDEX_SQL = f"""WITH {_DICT_CTE}
+SELECT l.src_file, l.line_no, CAST(o.rank AS DOUBLE) AS Origin_cat, CAST(d.rank AS DOUBLE) AS Dest_cat
+FROM lab l JOIN dict o ON o.column_name = 'Origin' AND o.value = coalesce(l.Origin, '0')
+JOIN dict d ON d.column_name = 'Dest' AND d.value = coalesce(l.Dest, '0')"""
+
+BUCKETIZE_TAXI_OUT_SQL = f"""WITH {_LAB_CTE}
+SELECT src_file, line_no, TaxiOut, CASE WHEN TaxiOut IS NULL THEN NULL WHEN TaxiOut < 10 THEN 0.0
+       WHEN TaxiOut < 20 THEN 1.0 ELSE 2.0 END AS taxi_out_bin FROM lab"""
+
+IMPUTE_MEAN_SQL = f"WITH {_LAB_CTE} " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, avg("{c}") AS mean, CAST(trunc(avg("{c}")) AS INTEGER) AS fill_value,
+        count(*) - count("{c}") AS nulls_before, CASE WHEN avg("{c}") IS NULL THEN count(*) - count("{c}") ELSE 0 END AS nulls_after
+        FROM lab""" for c in IMPUTED_NUMERIC)
+
+IMPUTE_MEAN_PER_FILE_SQL = f"WITH {_LAB_CTE} " + " UNION ALL ".join(
+    f"""SELECT src_file, '{c}' AS column_name, avg("{c}") AS mean, CAST(trunc(avg("{c}")) AS INTEGER) AS fill_value,
+        count(*) - count("{c}") AS nulls_before FROM lab GROUP BY src_file""" for c in IMPUTED_NUMERIC)
