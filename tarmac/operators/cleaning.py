@@ -90,3 +90,20 @@ def columns_of_type(df: DataFrame, kind: str) -> list[str]:
 def fill_constant(df: DataFrame, value: str, columns: Sequence[str]) -> DataFrame:
     """Fill nulls of the given text columns with a constant."""
     return df.fillna(value, subset=list(columns))
+
+
+def align_union(first: DataFrame, *others: DataFrame, allow_missing: bool = False) -> DataFrame:
+    """UNION ALL by column name onto ``first``'s layout: duplicates stay, extra
+    columns are dropped, and a missing column is an error unless allowed, in
+    which case it is null.  Values are cast to ``first``'s types."""
+    target = first.schema
+    out = first
+    for other in others:
+        present = set(other.columns)
+        missing = [f.name for f in target.fields if f.name not in present]
+        if missing and not allow_missing:
+            raise ValueError(f"columns missing from appended table: {missing}")
+        cols = [(F.col(f.name).cast(f.dataType) if f.name in present
+                 else F.lit(None).cast(f.dataType)).alias(f.name) for f in target.fields]
+        out = out.unionByName(other.select(*cols))
+    return out

@@ -35,24 +35,31 @@ def tier(rank: str) -> str:
     return f"(CASE WHEN {rank} < 10 THEN 0.0 WHEN {rank} < 20 THEN 1.0 ELSE 2.0 END)"
 
 
-def prepared_ctes(table: str = "ontime_records") -> str:
-    """CTEs ending in ``prepared``: the labelled, imputed, tiered flight rows."""
+def prepared_ctes(table: str = "ontime_records", per_file: bool = False) -> str:
+    """CTEs ending in ``prepared``: the labelled, imputed, tiered flight rows;
+    with ``per_file`` every statistic is taken within the row's own file."""
     feats = [c for c in KEPT_NUMERIC if c != "ArrDelay"]
     means = ", ".join(f"CAST(trunc(avg(\"{c}\")) AS INTEGER) AS \"{c}\"" for c in feats)
+    if per_file:
+        g, pb, on = "src_file, ", "PARTITION BY src_file ", "o.src_file = l.src_file AND "
+        mjoin = "JOIN means m ON m.src_file = l.src_file"
+    else:
+        g, pb, on, mjoin = "", "", "", "CROSS JOIN means m"
+    don = on.replace("o.", "d.")
     filled = ", ".join(
         f"CAST(coalesce(l.\"{c}\", m.\"{c}\") AS INTEGER) AS \"{c}\"" if c != "ArrDelay"
         else "l.\"ArrDelay\"" for c in KEPT_NUMERIC)
     return f"""
 typed AS ({typed_select(table)}),
 lab AS (SELECT * FROM typed WHERE "ArrDelay" IS NOT NULL),
-means AS (SELECT {means} FROM lab),
-ocount AS (SELECT coalesce(Origin, '0') AS v, count(*) AS n FROM lab GROUP BY 1),
-orank AS (SELECT v, row_number() OVER (ORDER BY n DESC, v ASC) - 1 AS r FROM ocount),
-dcount AS (SELECT coalesce(Dest, '0') AS v, count(*) AS n FROM lab GROUP BY 1),
-drank AS (SELECT v, row_number() OVER (ORDER BY n DESC, v ASC) - 1 AS r FROM dcount),
+means AS (SELECT {g}{means} FROM lab {"GROUP BY src_file" if per_file else ""}),
+ocount AS (SELECT {g}coalesce(Origin, '0') AS v, count(*) AS n FROM lab GROUP BY ALL),
+orank AS (SELECT {g}v, row_number() OVER ({pb}ORDER BY n DESC, v ASC) - 1 AS r FROM ocount),
+dcount AS (SELECT {g}coalesce(Dest, '0') AS v, count(*) AS n FROM lab GROUP BY ALL),
+drank AS (SELECT {g}v, row_number() OVER ({pb}ORDER BY n DESC, v ASC) - 1 AS r FROM dcount),
 prepared AS (
   SELECT l.src_file, l.line_no, {filled},
          {tier('o.r')} AS Origin_cat, {tier('d.r')} AS Dest_cat
-  FROM lab l CROSS JOIN means m
-  JOIN orank o ON o.v = coalesce(l.Origin, '0')
-  JOIN drank d ON d.v = coalesce(l.Dest, '0'))"""
+  FROM lab l {mjoin}
+  JOIN orank o ON {on}o.v = coalesce(l.Origin, '0')
+  JOIN drank d ON {don}d.v = coalesce(l.Dest, '0'))"""
