@@ -144,9 +144,9 @@ def category_embeddings(df: DataFrame, columns: Sequence[str], size: int = 5, se
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
 
-    tokens = F.array(*[F.concat(F.lit(c + "="), F.coalesce(F.col(c).cast("string"), F.lit("")))
-                       for c in columns])
-    sentences = df.select(tokens.alias("sentence"))
+    tokens = F.filter(F.array(*[F.concat(F.lit(c + "="), F.col(c).cast("string")) for c in columns]),
+                      lambda t: t.isNotNull())
+    sentences = df.select(tokens.alias("sentence")).where(F.size("sentence") > 0)
     model = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="sentence",
                      outputCol="_emb").fit(sentences)
     vecs = model.getVectors()
