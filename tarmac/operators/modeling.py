@@ -107,7 +107,7 @@ def tree_nodes(model, names: Sequence[str]) -> DataFrame:
     nodes = spark.read.parquet(f"{path}/data").select(
         "id", "prediction", "rawCount", "leftChild", "rightChild",
         F.col("split.featureIndex").alias("fi"),
-        F.element_at("split.leftCategoriesOrThreshold", 1).alias("thr")).collect()
+        F.try_element_at("split.leftCategoriesOrThreshold", F.lit(1)).alias("thr")).collect()
     by_id = {r["id"]: r for r in nodes}
     parent, is_left, depth = {0: None}, {0: None}, {0: 0}
     stack = [0]

@@ -130,11 +130,17 @@ def feature_position_table(spark: SparkSession, names) -> DataFrame:
                                  "position int, feature_label string, feature_name string")
 
 
-def tune_report(family: str, sets: TrainingSets, parallelism: int = 4) -> Report:
+def default_parallelism(spark: SparkSession) -> int:
+    """Candidates fitted at once during tuning: the cluster's task slots, at most 8."""
+    return max(1, min(8, spark.sparkContext.defaultParallelism))
+
+
+def tune_report(family: str, sets: TrainingSets, parallelism: int | None = None) -> Report:
     """Cross-validate a family's grid on the training side, refit the winner on
     all training rows, and score it on the test side."""
     make, grid, columns = FAMILIES[family]
     spark = sets.train.sparkSession
+    parallelism = parallelism or default_parallelism(spark)
     started = time.time()
     tuning = cross_validate(make(), grid, sets.train, "fold", parallelism, 5, SEED, columns)
     fit_seconds = time.time() - started
@@ -150,7 +156,8 @@ def tune_report(family: str, sets: TrainingSets, parallelism: int = 4) -> Report
     return report
 
 
-def compare(sets: TrainingSets, families=("tree", "forest", "boosted"), parallelism: int = 4) -> DataFrame:
+def compare(sets: TrainingSets, families=("tree", "forest", "boosted"),
+            parallelism: int | None = None) -> DataFrame:
     """Held-out metrics of the tuned families side by side on one shared split."""
     out = None
     for fam in families:
