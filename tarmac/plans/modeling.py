@@ -326,3 +326,53 @@ def tree_rules(spark: SparkSession, folder: str) -> DataFrame:
 def compare_model_families(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out metrics of the tuned tree, forest and boosted stumps on one shared split."""
     return compare(flight_training_sets(spark, folder))
+
+
+# ---------------------------------------------------------------- applying the model
+
+def score_rows(report: Report, fitted: FittedPreparation, typed_new: DataFrame) -> DataFrame:
+    """Predict new typed rows with a tuned model and the preparation fitted at
+    training time (same columns, training fill values and airport dictionary;
+    unseen airports in the last tier).  No row is dropped for a missing label."""
+    prepared = fitted.transform(typed_new)
+    names = [c for c in FEATURES if c in prepared.columns]
+    rows = with_vector(assemble(prepared, names))
+    return report.model.transform(rows).select(*ROW_KEY, "prediction")
+
+
+def score_new_flights(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Predictions of the tuned tree for the flights of the drop folder, written as Parquet."""
+    from tarmac.plans.drop_folder import ingest_drop_folder
+    from tarmac.plans.prepare import typed_flights
+    from tarmac.sources.files import write_parquet
+    from tarmac.sources.storage import scratch_path
+
+    sets = flight_training_sets(spark, folder)
+    report = tune_report("tree", sets)
+    new_rows = typed_flights(ingest_drop_folder(spark, folder))
+    scored = score_rows(report, sets.fitted, new_rows)
+    return write_parquet(scored, out or scratch_path(spark, "predictions"))
+
+
+MODEL_CHOICES = {1: ("tree",), 2: ("forest",), 3: ("boosted",), 4: ("tree", "forest", "boosted")}
+
+
+def run_delay_application(spark: SparkSession, folder: str, choice: int | None = 4,
+                          out: str | None = None) -> DataFrame:
+    """The application: validate the model choice (1 tree, 2 forest, 3 boosted
+    stumps, 4 all), ingest the delivery files to Parquet, then tune and
+    evaluate the chosen families on one split."""
+    empty = spark.createDataFrame([], "model string, metric string, value double")
+    if choice not in MODEL_CHOICES:
+        log.error("model choice must be 1 (tree), 2 (forest), 3 (boosted stumps) or 4 (all); got %r", choice)
+        return empty
+    from tarmac.plans.ingest import ingest_flight_files
+
+    started = time.time()
+    combined = ingest_flight_files(spark, folder, out)
+    log.info("ingest finished in %.1f s", time.time() - started)
+    sets = training_sets(combined)
+    started = time.time()
+    result = compare(sets, MODEL_CHOICES[choice])
+    log.info("training finished in %.1f s", time.time() - started)
+    return result
