@@ -7,21 +7,27 @@ folder.  These helpers read that setting from the running session.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
+    """The shared checkpoint folder of the session.
+
+    When the session names none, a single-machine (``local``) session gets a
+    fresh folder of its own; on a cluster that is an error, since a
+    machine-local folder is not shared by the executors."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set: point it at a folder every executor can reach")
+            root = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
