@@ -140,14 +140,14 @@ def stream_drop_folder(spark: SparkSession, landing: str, schema: StructType, ou
 PRECEDENCE = ["loaded_at", "src_file", "line_no"]
 
 
-def merge_into_current(batch: DataFrame, table: str, staging: str,
-                       partitions: tuple = ("Year", "Month")) -> None:
-    """Upsert ``batch`` into the Parquet table at ``table`` by flight identity.
-
-    Only the (Year, Month) partitions the batch touches are read, merged
-    (latest delivery wins) and replaced, via a staging folder so no partition
-    is read and overwritten by the same job.  Merging the same rows twice
-    leaves the table unchanged."""
+def merge_into_current(batch: DataFrame, table: str, staging: str, key=tuple(FLIGHT_IDENTITY),
+                       precedence=tuple(PRECEDENCE), partitions=("Year", "Month")) -> None:
+    """Upsert ``batch`` into the Parquet table at ``table`` by ``key``.
+
+    Only the partitions the batch touches are read, merged (the row greatest in
+    ``precedence`` wins) and replaced, via a staging folder so no partition is
+    read and overwritten by the same job.  Merging the same rows twice leaves
+    the table unchanged."""
     spark = batch.sparkSession
     schema = batch.schema
     try:
@@ -158,19 +158,28 @@ def merge_into_current(batch: DataFrame, table: str, staging: str,
         current = spark.createDataFrame([], schema)  # the first file creates the table
     touched = batch.select(*partitions).distinct()
     current = current.join(F.broadcast(touched), list(partitions), "left_semi").select(*schema.names)
-    merged = latest_per_key(current.unionByName(batch), FLIGHT_IDENTITY, PRECEDENCE)
+    merged = latest_per_key(current.unionByName(batch), list(key), list(precedence))
     merged.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
     (spark.read.parquet(staging).select(*schema.names).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table))
 
 
-def stream_revised_upsert(spark: SparkSession, landing: str, schema: StructType, table: str,
-                          staging: str, checkpoint: str) -> DataFrame:
-    """Keep the current flight table up to date as delivery files land: each file's
-    rows replace earlier rows of the same flights."""
+def merge_stream(spark: SparkSession, landing: str, schema: StructType, table: str, staging: str,
+                 checkpoint: str, key=tuple(FLIGHT_IDENTITY), precedence=tuple(PRECEDENCE),
+                 partitions=("Year", "Month")) -> DataFrame:
+    """Merge each landed file into the table at ``table`` as it arrives; returns the table."""
     def write_batch(batch: DataFrame, batch_id: int):
-        merge_into_current(batch, table, f"{staging.rstrip('/')}/batch_id={batch_id}")
+        merge_into_current(batch, table, f"{staging.rstrip('/')}/batch_id={batch_id}", key,
+                           precedence, partitions)
 
     run_to_end(landing_stream(spark, landing, schema).writeStream.foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint))
     return spark.read.schema(schema).parquet(table).select(*schema.names)
+
+
+def stream_revised_upsert(spark: SparkSession, landing: str, schema: StructType, table: str,
+                          staging: str, checkpoint: str) -> DataFrame:
+    """Keep the current flight table up to date as delivery files land: each file's
+    rows replace earlier rows of the same flights (latest landing, then greatest
+    file name, then greatest line number)."""
+    return merge_stream(spark, landing, schema, table, staging, checkpoint)
