@@ -147,8 +147,10 @@ def category_embeddings(df: DataFrame, columns: Sequence[str], size: int = 5, se
     tokens = F.filter(F.array(*[F.concat(F.lit(c + "="), F.col(c).cast("string")) for c in columns]),
                       lambda t: t.isNotNull())
     sentences = df.select(tokens.alias("sentence")).where(F.size("sentence") > 0)
+    # Train on as many partitions as the cluster has task slots, not one task.
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     model = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="sentence",
-                     outputCol="_emb").fit(sentences)
+                     outputCol="_emb", numPartitions=parts).fit(sentences)
     vecs = model.getVectors()
     parts = F.split(F.col("word"), "=", 2)
     return vecs.select(parts[0].alias("column_name"), parts[1].alias("value"),

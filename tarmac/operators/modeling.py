@@ -173,3 +173,54 @@ def exact_stump(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
                             F.lit(None).cast("double").alias("right_prediction"),
                             F.lit(0.0).alias("gain"))
     return best.unionByName(fallback).orderBy(F.col("feature_name").isNull()).limit(1)
+
+
+def tune_boosted_rounds(make_estimator, train: DataFrame, rounds: Sequence[int], step_sizes: Sequence[float],
+                        fold_col: str = "fold", folds: int = 5, parallelism: int = 4,
+                        label: str = "label_d", features: str = "vec") -> Tuning:
+    """Cross-validate gradient boosting over rounds x step sizes with one fit per
+    step size and fold.
+
+    Boosting is sequential and, without row or feature subsampling,
+    deterministic: the model after r rounds is the first r trees of the model
+    after max(rounds) rounds.  So each (step size, fold) is fitted once with the
+    most rounds, and every shorter candidate is scored from the prefix sums of
+    the trees' predictions, all in one pass over the held-out fold.  Scores equal
+    those of fitting every candidate separately; the winner is refitted on all
+    of ``train``."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    top = max(rounds)
+    tasks = [(s, k) for s in step_sizes for k in range(folds)]
+
+    def score(task):
+        step, k = task
+        fit_rows = train.where(F.col(fold_col) != k)
+        held = train.where(F.col(fold_col) == k)
+        model = make_estimator(maxIter=top, stepSize=step).fit(fit_rows)
+        weights = list(model.treeWeights)
+        scored = held.select(features, label)
+        for i, tree in enumerate(model.trees):
+            scored = tree.setFeaturesCol(features).setPredictionCol(f"_t{i}").transform(scored)
+        sums, acc = {}, F.lit(0.0)
+        for i in range(top):
+            acc = acc + F.lit(weights[i]) * F.col(f"_t{i}")
+            if i + 1 in rounds:
+                sums[i + 1] = acc
+        errs = scored.agg(*[F.sqrt(F.avg((p - F.col(label)) * (p - F.col(label)))).alias(f"r{r}")
+                            for r, p in sums.items()]).collect()[0]
+        return step, k, {r: errs[f"r{r}"] for r in rounds}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(score, tasks))
+    grid = [{"maxIter": r, "stepSize": s} for r in rounds for s in step_sizes]
+    means = []
+    for g in grid:
+        per_fold = [res[g["maxIter"]] for s, k, res in results if s == g["stepSize"]]
+        means.append(sum(per_fold) / len(per_fold))
+    best = min(range(len(grid)), key=lambda i: (means[i], i))
+    model = make_estimator(**grid[best]).fit(train)
+    rows = [(g["maxIter"], float(g["stepSize"]), float(m), i == best) for i, (g, m) in enumerate(zip(grid, means))]
+    scores = train.sparkSession.createDataFrame(
+        rows, "rounds int, step_size double, mean_rmse double, is_best boolean")
+    return Tuning(model, scores, dict(grid[best]))

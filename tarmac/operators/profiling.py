@@ -208,13 +208,7 @@ def approx_quantiles(values: Column, probabilities: Sequence[float], df: DataFra
 def table_overview(df: DataFrame) -> DataFrame:
     """Row count, column count and every column's position, name and type."""
     fields = df.schema.fields
-    meta = _long(df.sparkSession,
-                 [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
-                 "position int, column_name string, type_name string")
-    n = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    # One-row count joined on a constant key: every meta row gets the count.
-    meta = meta.withColumn("_k", F.lit(1))
-    n = n.withColumn("_k", F.lit(1))
-    return (join_small(meta, n, ["_k"], how="inner")
-            .select("position", "column_name", "type_name", "n_rows",
-                    F.lit(len(fields)).cast("int").alias("n_columns")))
+    n_rows = df.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]  # one number
+    rows = [(i, f.name, f.dataType.simpleString(), n_rows, len(fields)) for i, f in enumerate(fields)]
+    return _long(df.sparkSession, rows,
+                 "position int, column_name string, type_name string, n_rows long, n_columns int")

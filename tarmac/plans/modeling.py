@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.modeling import (cross_validate, exact_stump, fold_of, importance_table,
                                        params_table, regression_metrics, split_side, tree_nodes,
-                                       with_vector)
+                                       tune_boosted_rounds, with_vector)
 from tarmac.plans.encodings import assemble
 from tarmac.plans.layout import FEATURES, LABEL, ROW_KEY, SEED, TRAIN_PERCENT
 from tarmac.plans.prepare import FittedPreparation, prepare
@@ -34,7 +34,9 @@ TREE_GRID = [{"maxDepth": d, "maxBins": b, "minInstancesPerNode": m, "minInfoGai
              for d in (3, 5, 7, 10) for b in (32, 35, 40) for m in (1, 3, 5, 7) for g in (0.0, 0.2)]
 FOREST_FIXED = {"maxDepth": 10, "maxBins": 40, "minInstancesPerNode": 5, "minInfoGain": 0.0}
 FOREST_GRID = [{"numTrees": n, "subsamplingRate": r} for n in (10, 20, 35) for r in (0.6, 0.8, 1.0)]
-BOOSTED_GRID = [{"maxIter": i, "stepSize": s} for i in (10, 20, 35, 50) for s in (0.1, 0.2, 0.3)]
+BOOSTED_ROUNDS = [10, 20, 35, 50]
+BOOSTED_STEPS = [0.1, 0.2, 0.3]
+BOOSTED_GRID = [{"maxIter": i, "stepSize": s} for i in BOOSTED_ROUNDS for s in BOOSTED_STEPS]
 
 TREE_COLUMNS = [("maxDepth", "max_depth", "int"), ("maxBins", "max_bins", "int"),
                 ("minInstancesPerNode", "min_rows_per_node", "int"), ("minInfoGain", "min_gain", "double")]
@@ -93,7 +95,7 @@ def forest_estimator(**params):
 def boosted_estimator(**params):
     from pyspark.ml.regression import GBTRegressor
     return GBTRegressor(featuresCol="vec", labelCol="label_d", seed=SEED, maxDepth=1,
-                        lossType="squared", **params)
+                        lossType="squared", subsamplingRate=1.0, featureSubsetStrategy="all", **params)
 
 
 FAMILIES = {
@@ -142,7 +144,11 @@ def tune_report(family: str, sets: TrainingSets, parallelism: int | None = None)
     spark = sets.train.sparkSession
     parallelism = parallelism or default_parallelism(spark)
     started = time.time()
-    tuning = cross_validate(make(), grid, sets.train, "fold", parallelism, 5, SEED, columns)
+    if family == "boosted":
+        tuning = tune_boosted_rounds(boosted_estimator, sets.train, BOOSTED_ROUNDS, BOOSTED_STEPS,
+                                     "fold", 5, parallelism)
+    else:
+        tuning = cross_validate(make(), grid, sets.train, "fold", parallelism, 5, SEED, columns)
     fit_seconds = time.time() - started
     log.info("%s: tuned %d candidates in %.1f s", family, len(grid), fit_seconds)
     model = tuning.best_model

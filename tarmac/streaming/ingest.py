@@ -156,8 +156,16 @@ def merge_into_current(batch: DataFrame, table: str, staging: str, key=tuple(FLI
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         current = spark.createDataFrame([], schema)  # the first file creates the table
-    touched = batch.select(*partitions).distinct()
-    current = current.join(F.broadcast(touched), list(partitions), "left_semi").select(*schema.names)
+    # The partitions one delivery file touches: a handful of months, so a
+    # literal filter on them prunes the read to those partition folders.
+    touched = batch.select(*partitions).distinct().collect()
+    keep = F.lit(False)
+    for row in touched:
+        match = F.lit(True)
+        for p in partitions:
+            match = match & (F.col(p).eqNullSafe(F.lit(row[p])))
+        keep = keep | match
+    current = current.where(keep).select(*schema.names)
     merged = latest_per_key(current.unionByName(batch), list(key), list(precedence))
     merged.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
     (spark.read.parquet(staging).select(*schema.names).write.mode("overwrite")

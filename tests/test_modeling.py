@@ -112,3 +112,23 @@ def test_default_tree_predictions(spark, small):
 
 def test_application_rejects_bad_choice(spark, small):
     assert modeling.run_delay_application(spark, small, choice=7).count() == 0
+
+
+def test_boosted_round_prefixes_score_like_separate_fits(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    import random
+    rnd = random.Random(11)
+    rows = [(f"f{i % 4}", i, [float(rnd.randint(0, 9)), float(rnd.randint(0, 5))], float(rnd.randint(0, 40)))
+            for i in range(600)]
+    df = with_vector(spark.createDataFrame(rows, "src_file string, line_no long, features array<double>, label_d double"))
+    df = df.withColumn("fold", fold_of(["src_file", "line_no"])).cache()
+    from tarmac.operators.modeling import tune_boosted_rounds
+    t = tune_boosted_rounds(modeling.boosted_estimator, df, [3, 6], [0.1, 0.3], "fold", 5, 2)
+    got = {(r.rounds, r.step_size): r.mean_rmse for r in t.scores.collect()}
+    ev = RegressionEvaluator(metricName="rmse", labelCol="label_d")
+    for (r, s), score in got.items():
+        per = []
+        for k in range(5):
+            m = modeling.boosted_estimator(maxIter=r, stepSize=s).fit(df.where(F.col("fold") != k))
+            per.append(ev.evaluate(m.transform(df.where(F.col("fold") == k))))
+        assert score == pytest.approx(sum(per) / 5, rel=1e-9)
