@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators.deliveries import collapse_copies, latest_per_key
 from tarmac.operators.validation import check_rows, date_checks, flag_checks, integer_text_checks
@@ -82,3 +83,18 @@ VALIDATE_FLIGHT_ROWS_SQL = " UNION ALL ".join(
           AND isodow(""" + _REAL_DATE_SQL + """) <> DayOfWeek"""]
     + [f"""SELECT src_file, line_no, '{c}', 'bad_flag', CAST("{c}" AS VARCHAR) FROM ontime_records
        WHERE "{c}" IS NULL OR "{c}" NOT IN (0, 1)""" for c in ["Cancelled", "Diverted"]])
+
+
+def repeated_line_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery file: rows, distinct flight lines and the share of rows that
+    repeat an earlier line of the same file."""
+    kept = deduplicate_file_lines(read_table(spark, folder, RECORDS)).select("src_file", "n_copies")
+    return kept.groupBy("src_file").agg(
+        F.sum("n_copies").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_lines"),
+        ((F.sum("n_copies") - F.count(F.lit(1))) / F.sum("n_copies")).alias("repeated_share"))
+
+
+REPEATED_LINE_SHARE_SQL = f"""
+WITH d AS ({DEDUPE_REPEATED_LINES_SQL})
+SELECT src_file, sum(n_copies) AS n_rows, count(*) AS n_distinct_lines,
+       (sum(n_copies) - count(*)) / sum(n_copies) AS repeated_share FROM d GROUP BY 1"""

@@ -205,3 +205,18 @@ IMPUTE_MEAN_SQL = f"WITH {_LAB_CTE} " + " UNION ALL ".join(
 IMPUTE_MEAN_PER_FILE_SQL = f"WITH {_LAB_CTE} " + " UNION ALL ".join(
     f"""SELECT src_file, '{c}' AS column_name, avg("{c}") AS mean, CAST(trunc(avg("{c}")) AS INTEGER) AS fill_value,
         count(*) - count("{c}") AS nulls_before FROM lab GROUP BY src_file""" for c in IMPUTED_NUMERIC)
+
+
+def delay_by_taxi_out_bin(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled flights per taxi-out bin (below 10, 10-19, 20 or more minutes, or
+    unknown) with their mean arrival delay: how ground time before take-off
+    relates to the label."""
+    labelled = labelled_flights(records(spark, folder)).select("TaxiOut", LABEL)
+    binned = bucketize(labelled, "TaxiOut", TIER_SPLITS, "taxi_out_bin")
+    return binned.groupBy("taxi_out_bin").agg(F.count(F.lit(1)).alias("flights"),
+                                             F.avg(LABEL).alias("mean_arr_delay"))
+
+
+DELAY_BY_TAXI_OUT_BIN_SQL = f"""WITH {_LAB_CTE}
+SELECT CASE WHEN TaxiOut IS NULL THEN NULL WHEN TaxiOut < 10 THEN 0.0 WHEN TaxiOut < 20 THEN 1.0 ELSE 2.0 END AS taxi_out_bin,
+       count(*) AS flights, avg(ArrDelay) AS mean_arr_delay FROM lab GROUP BY 1"""
