@@ -144,32 +144,62 @@ def merge_into_current(batch: DataFrame, table: str, staging: str, key=tuple(FLI
                        precedence=tuple(PRECEDENCE), partitions=("Year", "Month")) -> None:
     """Upsert ``batch`` into the Parquet table at ``table`` by ``key``.
 
-    Only the partitions the batch touches are read, merged (the row greatest in
-    ``precedence`` wins) and replaced, via a staging folder so no partition is
-    read and overwritten by the same job.  Merging the same rows twice leaves
-    the table unchanged."""
+    The batch is first reduced to one row per key (the row greatest in
+    ``precedence``).  Only partitions holding a key the batch repeats are
+    rewritten -- read, merged and replaced through a staging folder, so no
+    partition is read and overwritten by the same job; rows of new keys are
+    appended.  A delivery of new flights therefore costs its own size, and only
+    revisions rewrite the months they revise.  Replaying a batch finds all its
+    keys present and rewrites those partitions to one row per key, so the table
+    ends the same."""
     spark = batch.sparkSession
     schema = batch.schema
+    incoming = latest_per_key(batch, list(key), list(precedence)).persist()
+    try:
+        _merge(spark, incoming, table, staging, schema, key, precedence, partitions)
+    finally:
+        incoming.unpersist()
+
+
+def _merge(spark, incoming, table, staging, schema, key, precedence, partitions):
+    names = schema.names
     try:
         current = spark.read.schema(schema).parquet(table)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        current = spark.createDataFrame([], schema)  # the first file creates the table
-    # The partitions one delivery file touches: a handful of months, so a
-    # literal filter on them prunes the read to those partition folders.
-    touched = batch.select(*partitions).distinct().collect()
+        incoming.write.mode("append").partitionBy(*partitions).parquet(table)  # the first file creates the table
+        return
+    # The partitions a delivery file touches: a handful of months, so a literal
+    # filter on them prunes the read to those partition folders.
+    touched = incoming.select(*partitions).distinct().collect()
+    current = current.where(_partition_filter(touched, partitions)).select(*names)
+    keys = list(partitions) + [k for k in key if k not in partitions]
+    b = incoming.select(*[F.col(k).alias(f"_b_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = current[k].eqNullSafe(b[f"_b_{k}"])
+        cond = c if cond is None else cond & c
+    repeated = current.join(b, cond, "left_semi").select(*partitions).distinct().collect()
+    if repeated:
+        rewrite = _partition_filter(repeated, partitions)
+        merged = latest_per_key(current.where(rewrite).unionByName(incoming.where(rewrite)),
+                                list(key), list(precedence))
+        merged.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
+        (spark.read.parquet(staging).select(*names).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table))
+        incoming = incoming.where(~rewrite)
+    incoming.write.mode("append").partitionBy(*partitions).parquet(table)
+
+
+def _partition_filter(values, partitions):
     keep = F.lit(False)
-    for row in touched:
+    for row in values:
         match = F.lit(True)
         for p in partitions:
-            match = match & (F.col(p).eqNullSafe(F.lit(row[p])))
+            match = match & F.col(p).eqNullSafe(F.lit(row[p]))
         keep = keep | match
-    current = current.where(keep).select(*schema.names)
-    merged = latest_per_key(current.unionByName(batch), list(key), list(precedence))
-    merged.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
-    (spark.read.parquet(staging).select(*schema.names).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table))
+    return keep
 
 
 def merge_stream(spark: SparkSession, landing: str, schema: StructType, table: str, staging: str,
