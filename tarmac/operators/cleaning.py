@@ -107,3 +107,28 @@ def align_union(first: DataFrame, *others: DataFrame, allow_missing: bool = Fals
                  else F.lit(None).cast(f.dataType)).alias(f.name) for f in target.fields]
         out = out.unionByName(other.select(*cols))
     return out
+
+
+def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
+    """Columns holding one distinct value, null counted as a value (so all-null is
+    constant and ``{5, null}`` is not).  One aggregate: a column is constant when
+    its min equals its max and it is either all null or has no null."""
+    columns = list(columns or df.columns)
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(c)
+        aggs += [F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}"), F.count(v).alias(f"_n{i}")]
+    row = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs).collect()[0]
+    out = []
+    for i, c in enumerate(columns):
+        n, rows = row[f"_n{i}"], row["_rows"]
+        if rows and (n == 0 or (n == rows and row[f"_lo{i}"] == row[f"_hi{i}"])):
+            out.append(c)
+    return out
+
+
+def drop_constant(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Drop the constant columns; returns the table and the dropped names, so the
+    same columns can be dropped from new rows later.  An empty table keeps its columns."""
+    dropped = constant_columns(df, columns)
+    return df.drop(*dropped), dropped

@@ -111,3 +111,11 @@ def test_approx_quantiles_of_nothing(spark):
     df = spark.createDataFrame([(None,)], "v int")
     out = profiling.approx_quantiles(F.col("v"), [0.5], df).collect()
     assert [tuple(r) for r in out] == [(0.5, None)]
+
+
+def test_drop_constant_counts_null_as_a_value(spark):
+    df = spark.createDataFrame([(5, None, 5), (5, None, None)], "a int, b int, c int")
+    out, dropped = cleaning.drop_constant(df)
+    assert dropped == ["a", "b"] and out.columns == ["c"]
+    empty = spark.createDataFrame([], "a int")
+    assert cleaning.drop_constant(empty)[1] == []
