@@ -51,6 +51,7 @@ def test_row_checks(spark):
 
 
 def test_split_fields_respects_quotes(spark):
+    # Made-up lines for the test.
     df = spark.createDataFrame([('a,"b,c",d\r',), ("",), ("x,,y",)], "line string")
     got = [r[0] for r in df.select(L.split_fields(L.strip_cr(F.col("line")))).collect()]
     assert got == [["a", "b,c", "d"], [""], ["x", "", "y"]]
@@ -71,6 +72,8 @@ def test_name_matching(spark):
 
 
 def test_parse_by_header_maps_by_name(spark):
+    # Made-up file lines for the test: a reordered header, a short line, an empty
+    # line, a long line, and a second file with the wrong delimiter.
     lines = [("f", 1, "b,a,c"), ("f", 2, "2,1,3"), ("f", 3, "5,4"), ("f", 4, ""), ("f", 5, "8,7,9,10"),
              ("g", 1, "a;b;c"), ("g", 2, "1;2;3")]
     df = spark.createDataFrame(lines, "src_file string, line_no long, line string")

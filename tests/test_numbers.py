@@ -7,6 +7,7 @@ from tarmac.operators.cleaning import cast_by_role, sentinel_to_null
 
 
 def test_number_rule_reads_trimmed_finite_decimals(spark):
+    # Made-up cell values for the test, including deliberately malformed numbers.
     values = ["12", " 12", "12 ", "7.5", "-3.0", "1e2", "-2.9", "NA", "na", "", "-", "x", "N/A",
               "NULL", "?", "Infinity", "NaN", "1e400", "3000000000", "-2147483648.5", None, "+4", ".5"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
