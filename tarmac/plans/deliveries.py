@@ -96,5 +96,5 @@ def repeated_line_share(spark: SparkSession, folder: str) -> DataFrame:
 
 REPEATED_LINE_SHARE_SQL = f"""
 WITH d AS ({DEDUPE_REPEATED_LINES_SQL})
-SELECT src_file, sum(n_copies) AS n_rows, count(*) AS n_distinct_lines,
-       (sum(n_copies) - count(*)) / sum(n_copies) AS repeated_share FROM d GROUP BY 1"""
+SELECT src_file, CAST(sum(n_copies) AS BIGINT) AS n_rows, count(*) AS n_distinct_lines,
+       CAST(sum(n_copies) - count(*) AS DOUBLE) / CAST(sum(n_copies) AS DOUBLE) AS repeated_share FROM d GROUP BY 1"""

@@ -271,7 +271,8 @@ best AS (SELECT * FROM c ORDER BY sse, fo, threshold LIMIT 1)
 
 
 FIT_STUMP_EXACT_SQL = _stump_sql(
-    "SELECT feature_name, threshold, nL AS left_count, nR AS right_count, lp AS left_prediction, "
+    "SELECT feature_name, threshold, CAST(nL AS BIGINT) AS left_count, CAST(nR AS BIGINT) AS right_count, "
+    "lp AS left_prediction, "
     "rp AS right_prediction, (parent - sse) / tn AS gain FROM best")
 
 STUMP_TEST_METRICS_SQL = _stump_sql("""

@@ -186,7 +186,7 @@ cnt AS (SELECT 'Origin' AS column_name, coalesce(Origin, '0') AS value, count(*)
 dict AS (SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value ASC) - 1 AS INTEGER) AS rank FROM cnt)"""
 
 AIRPORT_TIERS_SQL = f"""WITH {_DICT_CTE}
-SELECT column_name, value, n_rows, rank, CASE WHEN rank < 10 THEN 0.0 WHEN rank < 20 THEN 1.0 ELSE 2.0 END AS tier FROM dict"""
+SELECT column_name, value, n_rows, rank, CASE WHEN rank < 10 THEN CAST(0 AS DOUBLE) WHEN rank < 20 THEN CAST(1 AS DOUBLE) ELSE CAST(2 AS DOUBLE) END AS tier FROM dict"""
 
 FREQUENCY_INDEX_SQL = f"""WITH {_DICT_CTE}
 SELECT l.src_file, l.line_no, CAST(o.rank AS DOUBLE) AS Origin_cat, CAST(d.rank AS DOUBLE) AS Dest_cat
@@ -194,8 +194,8 @@ FROM lab l JOIN dict o ON o.column_name = 'Origin' AND o.value = coalesce(l.Orig
 JOIN dict d ON d.column_name = 'Dest' AND d.value = coalesce(l.Dest, '0')"""
 
 BUCKETIZE_TAXI_OUT_SQL = f"""WITH {_LAB_CTE}
-SELECT src_file, line_no, TaxiOut, CASE WHEN TaxiOut IS NULL THEN NULL WHEN TaxiOut < 10 THEN 0.0
-       WHEN TaxiOut < 20 THEN 1.0 ELSE 2.0 END AS taxi_out_bin FROM lab"""
+SELECT src_file, line_no, TaxiOut, CAST(CASE WHEN TaxiOut IS NULL THEN NULL WHEN TaxiOut < 10 THEN 0
+       WHEN TaxiOut < 20 THEN 1 ELSE 2 END AS DOUBLE) AS taxi_out_bin FROM lab"""
 
 IMPUTE_MEAN_SQL = f"WITH {_LAB_CTE} " + " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, avg("{c}") AS mean, CAST(trunc(avg("{c}")) AS INTEGER) AS fill_value,
@@ -218,5 +218,5 @@ def delay_by_taxi_out_bin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DELAY_BY_TAXI_OUT_BIN_SQL = f"""WITH {_LAB_CTE}
-SELECT CASE WHEN TaxiOut IS NULL THEN NULL WHEN TaxiOut < 10 THEN 0.0 WHEN TaxiOut < 20 THEN 1.0 ELSE 2.0 END AS taxi_out_bin,
+SELECT CASE WHEN TaxiOut IS NULL THEN NULL WHEN TaxiOut < 10 THEN CAST(0 AS DOUBLE) WHEN TaxiOut < 20 THEN CAST(1 AS DOUBLE) ELSE CAST(2 AS DOUBLE) END AS taxi_out_bin,
        count(*) AS flights, avg(ArrDelay) AS mean_arr_delay FROM lab GROUP BY 1"""

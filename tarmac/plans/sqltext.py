@@ -32,7 +32,7 @@ def typed_select(table: str = "ontime_records") -> str:
 
 
 def tier(rank: str) -> str:
-    return f"(CASE WHEN {rank} < 10 THEN 0.0 WHEN {rank} < 20 THEN 1.0 ELSE 2.0 END)"
+    return f"(CASE WHEN {rank} < 10 THEN CAST(0 AS DOUBLE) WHEN {rank} < 20 THEN CAST(1 AS DOUBLE) ELSE CAST(2 AS DOUBLE) END)"
 
 
 def prepared_ctes(table: str = "ontime_records", per_file: bool = False) -> str:

@@ -81,3 +81,18 @@ def test_parse_by_header_maps_by_name(spark):
     assert got == [("f", 2, 3, "1", "2", "3"), ("f", 3, 2, "4", "5", None), ("f", 5, 4, "7", "8", "9")]
     bad = sorted((r.src_file, r.line_no, r.reason) for r in L.bad_lines(df, ["a", "b", "c"]).collect())
     assert bad == [("f", 3, "field_count"), ("f", 5, "field_count"), ("g", 2, "header")]
+
+
+def test_no_matching_delivery_file_fails(spark):
+    import pytest
+    from tarmac.plans.drop_folder import matching_lines
+    from tarmac.plans.ingest import delivery_files
+    from tarmac.sources.files import NoMatchingFiles
+    lines = spark.createDataFrame([("a.csv", 1, "x"), ("sub/b.csv.bz2", 1, "y")],
+                                  "src_file string, line_no long, line string")
+    with pytest.raises(NoMatchingFiles):
+        matching_lines(lines)
+    with pytest.raises(NoMatchingFiles):
+        delivery_files(lines)
+    ok = spark.createDataFrame([("a.csv.bz2", 1, "x")], "src_file string, line_no long, line string")
+    assert delivery_files(ok).count() == 1
