@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning
 from tarmac.operators.features import bucketize
-from tarmac.operators.imputation import column_stats, fill_table, rollup_stats
+from tarmac.operators.imputation import column_stats, fill_table
 from tarmac.plans.layout import (EXCLUDED_COLUMNS, FLIGHT_COLUMNS, IMPUTED_NUMERIC,
                                  KEPT_CATEGORICAL, KEPT_NUMERIC, LABEL, LEAKAGE_COLUMNS,
                                  ROW_KEY, SPARSE_DENOMINATOR, SPARSE_NUMERATOR, TIER_SPLITS)
 from tarmac.plans.prepare import (MISSING_AIRPORT, fit_preparation, labelled_flights, prepare,
                                   typed_flights)
+from tarmac.plans.sqltext import num, prepared_ctes, typed_select
 from tarmac.sources.tables import read_table
 
-from tarmac.plans.sqltext import KEPT_NUMERIC as _K, num, prepared_ctes, typed_select
-
 RECORDS = "ontime_records"
 
 # Reference SQL (DuckDB, flight tables as views) for the jobs below.
@@ -36,7 +35,7 @@ CAST_BY_ROLE_SQL = typed_select()
 LABELLED_ROWS_SQL = f"SELECT * FROM ({typed_select()}) WHERE ArrDelay IS NOT NULL"
 
 COMPLETE_ROWS_SQL = (f"SELECT * FROM ({typed_select()}) WHERE "
-                     + " AND ".join(f'"{c}" IS NOT NULL' for c in _K + ["Origin", "Dest"]))
+                     + " AND ".join(f'"{c}" IS NOT NULL' for c in KEPT_NUMERIC + KEPT_CATEGORICAL))
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import cast_by_role, labelled_rows
 from tarmac.operators.features import apply_dictionary, frequency_dictionary

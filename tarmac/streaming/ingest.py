@@ -12,7 +12,6 @@ stopped job resumes.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession

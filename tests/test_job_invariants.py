@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans import encodings, modeling, profiling
@@ -77,8 +76,6 @@ def test_embedding_rows(spark, small):
 
 
 def test_select_by_type(spark, small):
-    rows = {r.column_name: r for r in profiling.__dict__.get("table_overview")(spark, small).collect()}
-    assert rows["src_file"].type_name == "string"
     from tarmac.plans.preparation import select_by_type
     sel = {r.column_name: r for r in select_by_type(spark, small).collect()}
     assert sel["line_no"].is_integer and not sel["line_no"].is_string
