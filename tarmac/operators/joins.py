@@ -18,10 +18,14 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | Column,
-               how: str = "left", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+               how: str = "left", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               bound: int | None = None) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when it has at most
-    ``max_rows`` rows.  ``small`` should be cheap to count (aggregated or
-    checkpointed)."""
-    n = small.count()
+    ``max_rows`` rows.
+
+    ``bound`` is a row limit known without running anything (for example one
+    row per column of a schema); otherwise ``small`` is counted, so it should be
+    cheap to count (checkpointed)."""
+    n = bound if bound is not None else small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on=on if isinstance(on, Column) else list(on), how=how)

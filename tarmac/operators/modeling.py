@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.hashing import hash_bucket
-from tarmac.sources.storage import scratch_path
+from tarmac.sources.storage import freeze, scratch_path
 
 
 def split_side(key: Sequence[str], seed: int = 7, train_percent: int = 70) -> Column:
@@ -137,11 +137,15 @@ def exact_stump(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
     smaller threshold.  Everything is aggregated first (one row per feature
     and distinct value), so the window below sees a small table."""
     y = F.col(label).cast("double")
-    total = df.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("ss"))
-    long = (df.select(*[F.col(f).cast("double").alias(f) for f in features], y.alias("_y"))
-            .unpivot(["_y"], list(features), "feature_name", "x")
-            .groupBy("feature_name", "x")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("s"), F.sum(F.col("_y") * F.col("_y")).alias("ss")))
+    # One pass: per (feature, value) sums, checkpointed; the label totals are
+    # the sums over the values of any one feature.
+    long = freeze(df.select(*[F.col(f).cast("double").alias(f) for f in features], y.alias("_y"))
+                  .unpivot(["_y"], list(features), "feature_name", "x")
+                  .groupBy("feature_name", "x")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("s"),
+                       F.sum(F.col("_y") * F.col("_y")).alias("ss")))
+    total = (long.where(F.col("feature_name") == features[0])
+             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss")))
     order = F.create_map(*[v for i, f in enumerate(features) for v in (F.lit(f), F.lit(i))])
     w = Window.partitionBy("feature_name").orderBy("x")
     run = (long.withColumn("nL", F.sum("n").over(w)).withColumn("sL", F.sum("s").over(w))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import MISSING_TEXT, is_missing
 from tarmac.operators.joins import join_small
+from tarmac.sources.storage import freeze
 
 
 def _long(spark, rows, schema):
@@ -96,7 +97,7 @@ def distinct_counts(freq: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct values per column, null counted as one; 0 for a column with no rows."""
     counted = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     allc = _all_columns(freq, columns)
-    return (join_small(allc, counted, ["column_name"], how="left")
+    return (join_small(allc, counted, ["column_name"], how="left", bound=len(columns))
             .select("column_name", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct")))
 
 
@@ -115,11 +116,16 @@ def top_values(freq: DataFrame, k: int = 10) -> DataFrame:
     return ranked_values(freq, k).select("column_name", "rank", "value", "count")
 
 
-def distinct_values(freq: DataFrame, max_values: int = 10) -> DataFrame:
-    """Values of columns having at most ``max_values`` distinct values."""
+def distinct_values(freq: DataFrame, columns: Sequence[str], max_values: int = 10) -> DataFrame:
+    """Values of columns having at most ``max_values`` distinct values.
+
+    The frequency table is read twice, so it is checkpointed once: the source
+    is scanned a single time."""
+    freq = freeze(freq)
     small = (freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
              .where(F.col("n") <= max_values).select("column_name"))
-    return join_small(freq, small, ["column_name"], how="left_semi").select("column_name", "value")
+    return join_small(freq, small, ["column_name"], how="left_semi", bound=len(columns)).select(
+        "column_name", "value")
 
 
 def column_profile(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
@@ -128,16 +134,17 @@ def column_profile(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFr
     Every value is listed for constant and listed columns; the top k for the rest.
     """
     columns = list(columns)
-    freq = value_frequencies(df, columns)
+    # Read twice below (totals and ranks): checkpoint it so the source is scanned once.
+    freq = freeze(value_frequencies(df, columns))
     totals = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"),
                                              F.sum("count").alias("n_rows"))
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     dtypes = _long(df.sparkSession, [(c, types[c]) for c in columns], "column_name string, dtype string")
-    meta = join_small(dtypes, totals, ["column_name"], how="inner")
+    meta = join_small(dtypes, totals, ["column_name"], how="inner", bound=len(columns))
     top = ranked_values(freq, k)
     kind = (F.when(F.col("n_distinct") <= 1, "constant")
             .when(F.col("n_distinct") <= k, "listed").otherwise("top"))
-    return (join_small(top, meta, ["column_name"], how="inner")
+    return (join_small(top, meta, ["column_name"], how="inner", bound=len(columns))
             .select("column_name", "dtype", kind.alias("kind"), F.col("n_rows").cast("long"),
                     F.col("n_distinct").cast("long"), "rank", "value", "count"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.numbers import number_rule
 from tarmac.plans.layout import FLIGHT_COLUMNS, INTEGER_COLUMNS
 from tarmac.sources.files import NoMatchingFiles, write_parquet
-from tarmac.sources.lines import (bad_lines, delimiter_counts, headers, name_matches,
+from tarmac.sources.lines import (bad_lines, delimiter_counts, header_table, headers, name_matches,
                                   parse_by_header)
 from tarmac.sources.storage import scratch_path
 from tarmac.sources.tables import read_table
@@ -94,8 +94,8 @@ FROM d LEFT JOIN good g USING (src_file)
 WHERE {_MATCH_SQL.replace('src_file', 'd.src_file')} AND (g.src_file IS NULL OR len(d.f) <> 29)"""
 
 
-def flight_lines(lines: DataFrame, keep_ragged: bool = True) -> DataFrame:
-    return parse_by_header(lines, FLIGHT_COLUMNS, keep_ragged=keep_ragged)
+def flight_lines(lines: DataFrame, keep_ragged: bool = True, header_rows: DataFrame | None = None) -> DataFrame:
+    return parse_by_header(lines, FLIGHT_COLUMNS, keep_ragged=keep_ragged, header_rows=header_rows)
 
 
 def parse_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +123,10 @@ def ingest_drop_folder(spark: SparkSession, folder: str, out: str | None = None,
     """Parse the matching drop-folder files by header, quarantine bad lines and
     write typed flight rows as Parquet; returns the written rows."""
     lines = matching_lines(drop_lines(spark, folder))
-    bad_lines(lines, FLIGHT_COLUMNS).write.mode("overwrite").parquet(
+    header_rows = header_table(lines, FLIGHT_COLUMNS)
+    bad_lines(lines, FLIGHT_COLUMNS, header_rows).write.mode("overwrite").parquet(
         quarantine or scratch_path(spark, "drop-quarantine"))
-    rows = typed_drop_rows(flight_lines(lines, keep_ragged=False))
+    rows = typed_drop_rows(flight_lines(lines, keep_ragged=False, header_rows=header_rows))
     return write_parquet(rows, out or scratch_path(spark, "drop-rows"))
 
 

@@ -108,7 +108,7 @@ DISTINCT_COUNTS_SQL = f"SELECT column_name, count(*) AS n_distinct FROM ({VALUE_
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Values of the flight columns having at most ten distinct values."""
-    return profiling.distinct_values(value_frequencies(spark, folder), 10)
+    return profiling.distinct_values(value_frequencies(spark, folder), FLIGHT_COLUMNS, 10)
 
 
 DISTINCT_VALUES_SQL = f"""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import join_small
+from tarmac.sources.storage import freeze
 
 _PROTECT = "\u0001"
 
@@ -79,13 +80,21 @@ def headers(lines: DataFrame, expected: Sequence[str], quoted: bool = False) ->
                     F.array_sort(F.array_except(exp, F.col("header"))).alias("missing_columns"))
 
 
-def parse_by_header(lines: DataFrame, expected: Sequence[str], keep_ragged: bool = True) -> DataFrame:
+def header_table(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Quote-aware headers of every file, checkpointed: one small row per file,
+    shared by the parsing and the quarantine of the same lines."""
+    return freeze(headers(lines, expected, quoted=True))
+
+
+def parse_by_header(lines: DataFrame, expected: Sequence[str], keep_ragged: bool = True,
+                    header_rows: DataFrame | None = None) -> DataFrame:
     """Data lines (after line 1, non-empty) of files whose header holds exactly the
     expected names in some order, as ``src_file, line_no, n_fields, <name>...``
     text columns assigned by the file's own header.  Missing trailing fields and
     empty fields are null; extra fields are ignored.  With ``keep_ragged=False``
     lines without exactly ``len(expected)`` fields are left out."""
-    h = headers(lines, expected, quoted=True).where(F.col("status") != "other")
+    h = header_rows if header_rows is not None else header_table(lines, expected)
+    h = h.where(F.col("status") != "other")
     positions = h.select("src_file", *[
         F.array_position(F.col("header"), F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(expected)])
     data = data_lines(lines)
@@ -105,11 +114,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (strip_cr(F.col("line")) != ""))
 
 
-def bad_lines(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
+def bad_lines(lines: DataFrame, expected: Sequence[str], header_rows: DataFrame | None = None) -> DataFrame:
     """Data lines that cannot become a row: every line of a file whose header is
     not the expected names in some order ('header'), otherwise lines with another
     field count ('field_count').  ``src_file, line_no, reason, n_fields, line``."""
-    h = headers(lines, expected, quoted=True).select("src_file", (F.col("status") == "other").alias("_bad_header"))
+    h = header_rows if header_rows is not None else header_table(lines, expected)
+    h = h.select("src_file", (F.col("status") == "other").alias("_bad_header"))
     data = data_lines(lines)
     rows = join_small(data, h, ["src_file"], how="left")
     n = F.size(split_fields(strip_cr(F.col("line")))).cast("int")

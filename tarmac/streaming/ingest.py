@@ -23,7 +23,7 @@ from tarmac.operators.validation import date_checks
 from tarmac.plans.drop_folder import flight_lines, typed_drop_rows
 from tarmac.plans.layout import FLIGHT_COLUMNS, FLIGHT_IDENTITY, LABEL
 from tarmac.plans.prepare import labelled_flights
-from tarmac.sources.lines import bad_lines, name_matches
+from tarmac.sources.lines import bad_lines, header_table, name_matches
 
 log = logging.getLogger(__name__)
 
@@ -124,10 +124,11 @@ def stream_drop_folder(spark: SparkSession, landing: str, schema: StructType, ou
     replay after a restart neither loses nor repeats a file."""
     def write_batch(batch: DataFrame, batch_id: int):
         lines = batch.where(name_matches(F.col("src_file")))
-        bad_lines(lines, FLIGHT_COLUMNS).write.mode("overwrite").parquet(
+        header_rows = header_table(lines, FLIGHT_COLUMNS)
+        bad_lines(lines, FLIGHT_COLUMNS, header_rows).write.mode("overwrite").parquet(
             f"{quarantine.rstrip('/')}/batch_id={batch_id}")
-        typed_drop_rows(flight_lines(lines, keep_ragged=False)).write.mode("overwrite").parquet(
-            f"{out.rstrip('/')}/batch_id={batch_id}")
+        typed_drop_rows(flight_lines(lines, keep_ragged=False, header_rows=header_rows)).write.mode(
+            "overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
     run_to_end(landing_stream(spark, landing, schema).writeStream.foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint))
