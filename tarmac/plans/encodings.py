@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.features import (category_embeddings, feature_array, one_hot_encode,
                                        principal_axes, project, row_ids)
 from tarmac.plans.layout import FEATURES, KEPT_CATEGORICAL, LABEL, ROW_KEY
-from tarmac.plans.prepare import labelled_flights, prepare
+from tarmac.plans.prepare import labelled_flights, prepare, prepared_columns
 from tarmac.plans.sqltext import prepared_ctes, typed_select
 from tarmac.sources.tables import read_table
 
@@ -81,8 +81,7 @@ ASSEMBLE_FEATURES_SQL = ("WITH " + prepared_ctes() + "\nSELECT src_file, line_no
 
 def feature_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Position, 'feature <i>' label and column name of every assembled feature."""
-    _, fitted = prepare(read_table(spark, folder, RECORDS))
-    names = [c for c in fitted.output_columns if c != LABEL]
+    names = [c for c in prepared_columns(labelled_flights(read_table(spark, folder, RECORDS))) if c != LABEL]
     rows = [(i, f"feature {i}", n) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, "position int, feature_label string, feature_name string")
 

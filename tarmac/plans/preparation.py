@@ -94,10 +94,12 @@ def delay_by_origin_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """The airport dictionary: per column and value, its labelled-row count, rank and tier."""
-    fitted = fit_preparation(labelled_flights(records(spark, folder)))
+    from tarmac.operators.features import frequency_dictionary
     from tarmac.operators.ranking import tier_of_rank
-    return fitted.dictionary.select("column_name", "value", "n_rows", "rank",
-                                    tier_of_rank(F.col("rank"), TIER_SPLITS).alias("tier"))
+    labelled = labelled_flights(records(spark, folder))
+    dictionary = frequency_dictionary(labelled, KEPT_CATEGORICAL, fill=MISSING_AIRPORT)
+    return dictionary.select("column_name", "value", "n_rows", "rank",
+                             tier_of_rank(F.col("rank"), TIER_SPLITS).alias("tier"))
 
 
 def frequency_index(spark: SparkSession, folder: str) -> DataFrame:

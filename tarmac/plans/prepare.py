@@ -96,6 +96,17 @@ def fit_preparation(labelled: DataFrame, by: Sequence[str] = (),
     return FittedPreparation(numeric, categorical, dropped, fills, dictionary, by)
 
 
+def prepared_columns(labelled: DataFrame, numeric: Sequence[str] = KEPT_NUMERIC,
+                     categorical: Sequence[str] = KEPT_CATEGORICAL) -> list[str]:
+    """The prepared table's value columns in order (sparse ones left out), from
+    one aggregate over the labelled rows."""
+    features = [c for c in numeric if c != LABEL]
+    row = column_stats(labelled, features, count_only=list(categorical) + [LABEL]).collect()[0]
+    dropped = sparse_columns(row, features + list(categorical), SPARSE_NUMERATOR, SPARSE_DENOMINATOR)
+    return ([c for c in numeric if c not in dropped]
+            + [f"{c}_cat" for c in categorical if c not in dropped])
+
+
 def prepare(raw: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, FittedPreparation]:
     """Raw flight rows -> (prepared labelled rows, fitted state)."""
     labelled = labelled_flights(raw)
