@@ -51,9 +51,14 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, column: str, out: str
                      fill: str | None = None, drop_source: bool = True) -> DataFrame:
     """Replace ``column`` by its rank (or, with ``splits``, its tier) from ``dictionary``.
 
-    A value absent from the dictionary gets a null rank, or the last tier."""
-    d = (dictionary.where(F.col("column_name") == column)
-         .select(*by, F.col("value").alias("_key"), F.col("rank").alias("_rank")))
+    A value absent from the dictionary gets a null rank, or the last tier.  With
+    ``splits`` only values ranked below the last finite cut are joined (every
+    other value lands in the last tier anyway), so the joined table holds at
+    most that many rows per group and column."""
+    d = dictionary.where(F.col("column_name") == column)
+    if splits is not None:
+        d = d.where(F.col("rank") < F.lit(splits[-2]))
+    d = d.select(*by, F.col("value").alias("_key"), F.col("rank").alias("_rank"))
     key = F.col(column).cast("string")
     if fill is not None:
         key = F.coalesce(key, F.lit(fill))
