@@ -93,15 +93,16 @@ def importance_table(spark, importances, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, feature_name string, importance double")
 
 
-def tree_nodes(model, names: Sequence[str]) -> DataFrame:
-    """One row per node of a fitted regression tree: ``node_id, parent_id,
-    is_left, depth, feature_name, threshold, n_rows, prediction``.
+def tree_node_rows(model) -> list[tuple]:
+    """The nodes of a fitted regression tree as ``(node_id, parent_id, is_left,
+    depth, feature_index, threshold, n_rows, prediction)``, inner nodes sending
+    rows with ``feature <= threshold`` left.
 
     The model is saved to the shared checkpoint folder and its node table read
-    back; the table has at most 2^(depth+1) rows."""
+    back; it has at most 2^(depth+1) rows."""
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     path = scratch_path(spark, "tree")
     model.write().overwrite().save(path)
     nodes = spark.read.parquet(f"{path}/data").select(
@@ -122,13 +123,42 @@ def tree_nodes(model, names: Sequence[str]) -> DataFrame:
     for i in sorted(depth):
         r = by_id[i]
         inner = r["leftChild"] is not None and r["leftChild"] >= 0
-        rows.append((i, parent[i], is_left[i], depth[i], names[r["fi"]] if inner else None,
+        rows.append((i, parent[i], is_left[i], depth[i], int(r["fi"]) if inner else None,
                      float(r["thr"]) if inner else None, int(r["rawCount"]), float(r["prediction"])))
+    return rows
+
+
+def tree_nodes(model, names: Sequence[str]) -> DataFrame:
+    """One row per node of a fitted regression tree: ``node_id, parent_id,
+    is_left, depth, feature_name, threshold, n_rows, prediction``."""
+    from pyspark.sql import SparkSession
+
+    rows = [(i, p, left, d, names[f] if f is not None else None, t, n, pred)
+            for i, p, left, d, f, t, n, pred in tree_node_rows(model)]
     schema = ("node_id int, parent_id int, is_left boolean, depth int, feature_name string, "
               "threshold double, n_rows long, prediction double")
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     return spark.createDataFrame(rows, schema)
 
 
+def truncated_tree(nodes: list[tuple], features: str, max_depth: int) -> Column:
+    """The prediction of a fitted tree cut at ``max_depth``, as a column expression
+    over an array-of-doubles column: a node at the cut predicts its own mean."""
+    by_id = {n[0]: n for n in nodes}
+    kids = {}
+    for i, parent, left, *_ in nodes:
+        if parent is not None:
+            kids.setdefault(parent, {})[left] = i
+
+    def build(i):
+        _, _, _, depth, fi, thr, _, pred = by_id[i]
+        if fi is None or depth >= max_depth or i not in kids:
+            return F.lit(pred)
+        return F.when(F.col(features)[fi] <= F.lit(thr), build(kids[i][True])).otherwise(build(kids[i][False]))
+
+    return build(0)
+
+
 def exact_stump(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """The exact best depth-one regression split over ``features`` (ordered numbers).
 
@@ -228,3 +258,51 @@ def tune_boosted_rounds(make_estimator, train: DataFrame, rounds: Sequence[int],
     scores = train.sparkSession.createDataFrame(
         rows, "rounds int, step_size double, mean_rmse double, is_best boolean")
     return Tuning(model, scores, dict(grid[best]))
+
+
+def tune_tree_depths(make_estimator, train: DataFrame, grid: list[dict], fold_col: str = "fold",
+                     folds: int = 5, parallelism: int = 4, label: str = "label_d",
+                     features: str = "features", param_columns: Sequence[tuple[str, str, str]] = ()) -> Tuning:
+    """Cross-validate a regression-tree grid with one fit per fold and setting
+    other than the depth limit.
+
+    Trees grow level by level and a node's split depends only on the rows
+    reaching it, so the tree fitted with the deepest limit, cut at a smaller
+    depth, is the tree that limit would give (an inner node predicts the mean of
+    its rows, as a leaf there would).  Each (setting, fold) is fitted once at the
+    deepest limit; every shallower candidate is scored from the cut tree, all
+    in one pass over the held-out fold.  The winner is refitted on all of
+    ``train``."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    depths = sorted({g["maxDepth"] for g in grid})
+    top = depths[-1]
+    rest_keys = sorted({k for g in grid for k in g if k != "maxDepth"})
+    settings = sorted({tuple(g[k] for k in rest_keys) for g in grid})
+    tasks = [(s, k) for s in settings for k in range(folds)]
+
+    def score(task):
+        setting, k = task
+        params = dict(zip(rest_keys, setting))
+        model = make_estimator(maxDepth=top, **params).fit(train.where(F.col(fold_col) != k))
+        nodes = tree_node_rows(model)
+        held = model.transform(train.where(F.col(fold_col) == k))
+        preds = {d: truncated_tree(nodes, features, d) for d in depths if d != top}
+        preds[top] = F.col(model.getPredictionCol())
+        y = F.col(label)
+        errs = held.agg(*[F.sqrt(F.avg((p - y) * (p - y))).alias(f"d{d}") for d, p in preds.items()]).collect()[0]
+        return setting, k, {d: errs[f"d{d}"] for d in depths}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(score, tasks))
+    means = []
+    for g in grid:
+        setting = tuple(g[k] for k in rest_keys)
+        per_fold = [res[g["maxDepth"]] for s, _, res in results if s == setting]
+        means.append(sum(per_fold) / len(per_fold))
+    best = min(range(len(grid)), key=lambda i: (means[i], i))
+    model = make_estimator(**grid[best]).fit(train)
+    rows = [tuple(g[p] for p, _, _ in param_columns) + (float(m), i == best)
+            for i, (g, m) in enumerate(zip(grid, means))]
+    schema = ", ".join(f"{c} {t}" for _, c, t in param_columns) + ", mean_rmse double, is_best boolean"
+    return Tuning(model, train.sparkSession.createDataFrame(rows, schema), dict(grid[best]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.modeling import (cross_validate, exact_stump, fold_of, importance_table,
                                        params_table, regression_metrics, split_side, tree_nodes,
-                                       tune_boosted_rounds, with_vector)
+                                       tune_boosted_rounds, tune_tree_depths, with_vector)
 from tarmac.plans.encodings import assemble
 from tarmac.plans.layout import FEATURES, LABEL, ROW_KEY, SEED, TRAIN_PERCENT
 from tarmac.plans.prepare import FittedPreparation, prepare
@@ -43,6 +43,9 @@ TREE_COLUMNS = [("maxDepth", "max_depth", "int"), ("maxBins", "max_bins", "int")
 FOREST_COLUMNS = [("numTrees", "num_trees", "int"), ("subsamplingRate", "subsampling_rate", "double")]
 BOOSTED_COLUMNS = [("maxIter", "rounds", "int"), ("stepSize", "step_size", "double")]
 
+# Training rows from which tree tuning fits each setting once at the deepest limit.
+DEPTH_CUT_MIN_ROWS = 1_000_000
+
 # Features whose split points a depth-one tree can enumerate exactly.
 STUMP_FEATURES = ["Month", "DayofMonth", "DayOfWeek", "Origin_cat", "Dest_cat"]
 
@@ -147,6 +150,12 @@ def tune_report(family: str, sets: TrainingSets, parallelism: int | None = None)
     if family == "boosted":
         tuning = tune_boosted_rounds(boosted_estimator, sets.train, BOOSTED_ROUNDS, BOOSTED_STEPS,
                                      "fold", 5, parallelism)
+    elif family == "tree" and sets.train.count() >= DEPTH_CUT_MIN_ROWS:
+        # Large inputs: one deepest fit per setting and fold, shallower limits scored
+        # from the cut tree.  Small inputs: fixed per-fit costs dominate, so every
+        # candidate is fitted.  Both give the same scores.
+        tuning = tune_tree_depths(tree_estimator, sets.train, grid, "fold", 5, parallelism,
+                                  "label_d", "features", columns)
     else:
         tuning = cross_validate(make(), grid, sets.train, "fold", parallelism, 5, SEED, columns)
     fit_seconds = time.time() - started
