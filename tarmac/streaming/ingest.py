@@ -103,6 +103,7 @@ def stream_monthly_delay(spark: SparkSession, landing: str, schema: StructType,
         spark.conf.set(key, previous)
     dropped = sum(op.get("numRowsDroppedByWatermark", 0)
                   for p in progress for op in p.get("stateOperators", []))
+    log.info("monthly delay stream: %d late rows dropped in this run", dropped)
     state = spark.read.parquet(out)
     latest = latest_per_key(state.select("event_time", "Year", "Month", "batch_id", "n_flights",
                                          "n_labelled", "sum_delay"),
