@@ -60,6 +60,7 @@ class TrainingSets:
     fitted: FittedPreparation | None = None
 
     def release(self):
+        """Drop the cached training rows (the checkpointed copy stays readable)."""
         self.train.unpersist()
 
 
@@ -218,6 +219,7 @@ def cross_validation_folds(spark: SparkSession, folder: str) -> DataFrame:
 def _fit_default(spark, folder, estimator) -> DataFrame:
     sets = flight_training_sets(spark, folder)
     model = estimator.fit(sets.train)
+    sets.release()
     return predictions(model, sets.test)
 
 
@@ -296,7 +298,9 @@ UNION ALL SELECT 'mse', mse FROM m UNION ALL SELECT 'rmse', sqrt(mse) FROM m UNI
 
 def _tune(spark, folder, family):
     sets = flight_training_sets(spark, folder)
-    return tune_report(family, sets)
+    report = tune_report(family, sets)
+    sets.release()
+    return report
 
 
 def tune_tree(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +345,10 @@ def tree_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_model_families(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out metrics of the tuned tree, forest and boosted stumps on one shared split."""
-    return compare(flight_training_sets(spark, folder))
+    sets = flight_training_sets(spark, folder)
+    result = compare(sets)
+    sets.release()
+    return result
 
 
 # ---------------------------------------------------------------- applying the model
@@ -365,6 +372,7 @@ def score_new_flights(spark: SparkSession, folder: str, out: str | None = None)
 
     sets = flight_training_sets(spark, folder)
     report = tune_report("tree", sets)
+    sets.release()
     new_rows = typed_flights(ingest_drop_folder(spark, folder))
     scored = score_rows(report, sets.fitted, new_rows)
     return write_parquet(scored, out or scratch_path(spark, "predictions"))
@@ -390,5 +398,6 @@ def run_delay_application(spark: SparkSession, folder: str, choice: int | None =
     sets = training_sets(combined)
     started = time.time()
     result = compare(sets, MODEL_CHOICES[choice])
+    sets.release()
     log.info("training finished in %.1f s", time.time() - started)
     return result
