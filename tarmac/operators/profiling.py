@@ -194,11 +194,17 @@ def group_means(df: DataFrame, by: Sequence[str], columns: Sequence[str],
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of non-null distinct values per column, in one scan."""
-    wide = df.agg(*[F.approx_count_distinct(F.col(c).cast("string"), rsd).alias(f"_a{i}")
-                    for i, c in enumerate(columns)])
-    long = _unpivot_row(wide, columns, [f"_a{i}" for i in range(len(columns))], "approx_distinct")
-    return long.select("column_name", F.col("approx_distinct").cast("double"))
+    """HyperLogLog++ estimate of non-null distinct values per column, in one scan.
+
+    The columns are unpivoted and sketched per column name, so each task keeps
+    one small sketch per column instead of one very wide aggregation buffer."""
+    columns = list(columns)
+    long = df.select(*as_text(df, columns)).unpivot([], columns, "column_name", "value")
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    allc = _all_columns(df, columns)
+    return (join_small(allc, est, ["column_name"], how="left", bound=len(columns))
+            .select("column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("double")
+                    .alias("approx_distinct")))
 
 
 def approx_quantiles(values: Column, probabilities: Sequence[float], df: DataFrame,
