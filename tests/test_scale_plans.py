@@ -51,3 +51,13 @@ def test_latest_per_key_aggregates_partially(spark):
     assert "partial_max" in plan
     got = {r.Origin: r.line_no for r in reduced.collect()}
     assert got["HUB"] == 2997
+
+
+def test_prepared_table_reads_only_kept_columns(spark, small):
+    from tarmac.plans.preparation import prepare_flights
+    plan = _plan(prepare_flights(spark, small))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "ArrDelay" in scan and "Origin" in scan
+    import re
+    for dropped in ("TailNum", "CancellationCode", "CarrierDelay", "ArrTime"):
+        assert not re.search(rf"(?<![A-Za-z]){dropped}#", scan), dropped
