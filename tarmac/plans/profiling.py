@@ -288,3 +288,21 @@ def explore_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 EXPLORE_FLIGHTS_SQL = _profile_sql([c for c in FLIGHT_COLUMNS if c not in LEAKAGE_COLUMNS])
+
+
+def carrier_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier and flight month, over rows with a readable arrival delay: flights,
+    mean delay, an approximate median (rank error at most 1/1000 of the group)
+    and the share of flights arriving 15 or more minutes late.
+
+    Sketches merge across tasks, so a carrier holding a large share of all
+    flights is summarised without gathering its rows in one place."""
+    raw = records(spark, folder)
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    delay = number_rule(F.col(LABEL), types[LABEL])
+    rows = raw.select("UniqueCarrier", "Year", "Month", delay.alias("delay")).where(F.col("delay").isNotNull())
+    return rows.groupBy("UniqueCarrier", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        profiling.exact_mean(F.col("delay")).alias("mean_arr_delay"),
+        F.percentile_approx("delay", 0.5, 1000).alias("median_arr_delay"),
+        (F.count_if(F.col("delay") >= 15) / F.count(F.lit(1))).alias("delayed_share"))

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans import encodings, modeling, profiling
@@ -80,3 +81,24 @@ def test_select_by_type(spark, small):
     sel = {r.column_name: r for r in select_by_type(spark, small).collect()}
     assert sel["line_no"].is_integer and not sel["line_no"].is_string
     assert sel["Origin"].is_string and sel["Year"].is_integer and not sel["loaded_at"].is_integer
+
+
+def test_carrier_delay_profile(spark, odd):
+    from tarmac.functions.numbers import number_rule
+    out = {(r.UniqueCarrier, r.Year, r.Month): r for r in profiling.carrier_delay_profile(spark, odd).collect()}
+    raw = read_table(spark, odd, "ontime_records")
+    rows = raw.select("UniqueCarrier", "Year", "Month", number_rule(F.col("ArrDelay")).alias("d")).dropna(
+        subset=["d"]).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.UniqueCarrier, r.Year, r.Month), []).append(r.d)
+    assert set(out) == set(groups)
+    for key, values in groups.items():
+        got = out[key]
+        values.sort()
+        n = len(values)
+        assert got.flights == n
+        assert got.mean_arr_delay == pytest.approx(sum(values) / n)
+        assert got.delayed_share == pytest.approx(sum(v >= 15 for v in values) / n)
+        ranks = [i + 1 for i, v in enumerate(values) if v == got.median_arr_delay]
+        assert ranks and min(abs(k - math.ceil(0.5 * n)) for k in ranks) <= max(1, 0.001 * n) + 1
