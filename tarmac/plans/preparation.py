@@ -221,3 +221,56 @@ def delay_by_taxi_out_bin(spark: SparkSession, folder: str) -> DataFrame:
 DELAY_BY_TAXI_OUT_BIN_SQL = f"""WITH {_LAB_CTE}
 SELECT CASE WHEN TaxiOut IS NULL THEN NULL WHEN TaxiOut < 10 THEN CAST(0 AS DOUBLE) WHEN TaxiOut < 20 THEN CAST(1 AS DOUBLE) ELSE CAST(2 AS DOUBLE) END AS taxi_out_bin,
        count(*) AS flights, avg(ArrDelay) AS mean_arr_delay FROM lab GROUP BY 1"""
+
+
+CAUSE_SHARES = ["carrier_share", "weather_share", "nas_share", "security_share", "late_aircraft_share"]
+
+
+def delay_cause_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin-airport tier and flight month, over labelled flights whose five
+    delay-cause minutes are all readable: flights and each cause's share of the
+    summed cause minutes (null when they sum to zero).  Tiers are the
+    preparation's busy / middling / quiet origin tiers."""
+    from tarmac.functions.numbers import number_rule
+    from tarmac.operators.features import apply_dictionary, frequency_dictionary
+    from tarmac.plans.layout import CAUSE_COLUMNS
+    from tarmac.sources.storage import freeze
+
+    raw = records(spark, folder)
+    labelled = labelled_flights(raw, keep=ROW_KEY + CAUSE_COLUMNS)
+    dictionary = freeze(frequency_dictionary(labelled, ["Origin"], fill=MISSING_AIRPORT))
+    causes = labelled.select("Year", "Month", "Origin",
+                             *[number_rule(F.col(c)).alias(c) for c in CAUSE_COLUMNS])
+    tiered = apply_dictionary(causes.dropna(subset=CAUSE_COLUMNS), dictionary, "Origin", "origin_tier",
+                              splits=TIER_SPLITS, fill=MISSING_AIRPORT)
+    total = sum((F.sum(F.col(c).cast("long")) for c in CAUSE_COLUMNS[1:]), F.sum(F.col(CAUSE_COLUMNS[0]).cast("long")))
+    grouped = tiered.groupBy("origin_tier", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("n_flights"), total.alias("_total"),
+        *[F.sum(F.col(c).cast("long")).alias(f"_{c}") for c in CAUSE_COLUMNS])
+    return grouped.select(
+        F.col("origin_tier").cast("double").alias("origin_tier"), "Year", "Month", "n_flights",
+        *[F.when(F.col("_total") != 0, F.col(f"_{c}") / F.col("_total")).alias(name)
+          for c, name in zip(CAUSE_COLUMNS, CAUSE_SHARES)])
+
+
+DELAY_CAUSE_SHARES_SQL = f"""
+WITH lab AS (SELECT *, {num('ArrDelay')} AS y FROM ontime_records),
+l2 AS (SELECT * FROM lab WHERE y IS NOT NULL),
+oc AS (SELECT coalesce(CASE WHEN Origin = 'NA' THEN NULL ELSE Origin END, '0') AS v, count(*) AS n FROM l2 GROUP BY 1),
+orank AS (SELECT v, row_number() OVER (ORDER BY n DESC, v ASC) - 1 AS r FROM oc),
+c AS (SELECT Year, Month, coalesce(CASE WHEN Origin = 'NA' THEN NULL ELSE Origin END, '0') AS v,
+             {num('CarrierDelay')} AS c1, {num('WeatherDelay')} AS c2, {num('NASDelay')} AS c3,
+             {num('SecurityDelay')} AS c4, {num('LateAircraftDelay')} AS c5 FROM l2),
+t AS (SELECT CAST(CASE WHEN o.r < 10 THEN 0 WHEN o.r < 20 THEN 1 ELSE 2 END AS DOUBLE) AS origin_tier, Year, Month,
+             count(*) AS n_flights, sum(c1 + c2 + c3 + c4 + c5) AS tot,
+             sum(c1) AS s1, sum(c2) AS s2, sum(c3) AS s3, sum(c4) AS s4, sum(c5) AS s5
+      FROM c JOIN orank o USING (v)
+      WHERE c1 IS NOT NULL AND c2 IS NOT NULL AND c3 IS NOT NULL AND c4 IS NOT NULL AND c5 IS NOT NULL
+      GROUP BY 1, 2, 3)
+SELECT origin_tier, Year, Month, n_flights,
+       CASE WHEN tot <> 0 THEN CAST(s1 AS DOUBLE) / CAST(tot AS DOUBLE) END AS carrier_share,
+       CASE WHEN tot <> 0 THEN CAST(s2 AS DOUBLE) / CAST(tot AS DOUBLE) END AS weather_share,
+       CASE WHEN tot <> 0 THEN CAST(s3 AS DOUBLE) / CAST(tot AS DOUBLE) END AS nas_share,
+       CASE WHEN tot <> 0 THEN CAST(s4 AS DOUBLE) / CAST(tot AS DOUBLE) END AS security_share,
+       CASE WHEN tot <> 0 THEN CAST(s5 AS DOUBLE) / CAST(tot AS DOUBLE) END AS late_aircraft_share
+FROM t"""
