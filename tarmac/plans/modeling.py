@@ -253,7 +253,8 @@ def fit_stump_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def stump_test_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """r2, mse, rmse and mae of the exact depth-one tree on the test rows."""
-    rows = _stump_inputs(spark, folder)
+    # Read twice (fit on training rows, score test rows): checkpoint once.
+    rows = freeze(_stump_inputs(spark, folder).select(*ROW_KEY, "side", LABEL, *STUMP_FEATURES))
     stump = exact_stump(rows.where(F.col("side") == "train"), STUMP_FEATURES, LABEL).collect()[0]
     test = rows.where(F.col("side") == "test")
     if stump["feature_name"] is None:
