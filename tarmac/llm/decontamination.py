@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import LOWER, WORD_LETTER, pieces, text_bytes, word_hashes, word_spans
+from tarmac.llm.text import LOWER, WORD_LETTER, own_names, pieces, text_bytes, word_hashes, word_spans
 from tarmac.sources.storage import scratch_path
 from tarmac.sources.tables import read_table
 
@@ -34,7 +34,7 @@ BLOCK = 2 << 20
 #: How far from its rarest word the other words of a window may stand for a proximity match.
 REACH = 15
 
-SEGMENTS = "segment string, doc_ids binary, first binary, id_nulls binary, terms binary, counts binary, positions binary"
+SEGMENTS = "segment long, doc_ids binary, first binary, id_nulls binary, terms binary, counts binary, positions binary"
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +48,7 @@ def build_index(docs: DataFrame, path: str, segment: int = SEGMENT) -> DataFrame
     """Write the positional index of ``docs`` (``doc_id``, ``text``) to ``path`` and return it."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = own_names()
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             nulls = np.asarray(batch.column(0).is_null())
@@ -58,9 +59,8 @@ def build_index(docs: DataFrame, path: str, segment: int = SEGMENT) -> DataFrame
                 keys = np.sort((words >> bits << bits) | np.arange(len(words), dtype=np.uint64))
                 terms, counts = np.unique(keys >> bits, return_counts=True)
                 positions = (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.uint32)
-                name = f"{ids[i]}-{ids[j - 1]}-{i}-{int(words.sum(dtype=np.uint64)):x}"
                 arrays = (ids[i:j], first, nulls[i:j], terms, counts.astype(np.uint32), positions)
-                yield pa.record_batch([pa.array([name]), *(pa.array([x.tobytes()], pa.binary()) for x in arrays)],
+                yield pa.record_batch([pa.array([next(names)], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in arrays)],
                                       names=["segment", "doc_ids", "first", "id_nulls", "terms", "counts", "positions"])
 
     (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, SEGMENTS)
@@ -157,11 +157,11 @@ def search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int, r
                     yield pa.RecordBatch.from_pylist(
                         [{"segment": row["segment"], "place": int(t), "items": of("items", t), "near": of("near", t),
                           "runs": _runs(hit[lists.first[t]:lists.first[t + 1]])} for t in texts],
-                        schema=pa.schema([("segment", pa.string()), ("place", pa.int32()), ("items", pa.list_(pa.string())), ("near", pa.list_(pa.string())),
+                        schema=pa.schema([("segment", pa.int64()), ("place", pa.int32()), ("items", pa.list_(pa.string())), ("near", pa.list_(pa.string())),
                                           ("runs", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
 
     return index.select("segment", "first", "terms", "counts", "positions").mapInArrow(
-        look, "segment string, place int, items array<string>, near array<string>, runs array<struct<start:bigint,end:bigint>>")
+        look, "segment long, place int, items array<string>, near array<string>, runs array<struct<start:bigint,end:bigint>>")
 
 
 def item_blocks(items: DataFrame, size: int) -> Iterator[list[tuple[str, np.ndarray]]]:
@@ -202,12 +202,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         for batch in batches:
             for row in batch.to_pylist():
                 ids, first = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["first"], np.int64)
-                yield pa.record_batch([pa.array([row["segment"]] * len(ids)), pa.array(np.arange(len(ids), dtype=np.int32)),
+                yield pa.record_batch([pa.array([row["segment"]] * len(ids), pa.int64()), pa.array(np.arange(len(ids), dtype=np.int32)),
                                        pa.array(ids, mask=np.frombuffer(row["id_nulls"], bool)), pa.array(np.diff(first))],
                                       names=["segment", "place", "doc_id", "n_words"])
 
     texts = index.select("segment", "doc_ids", "id_nulls", "first").mapInArrow(
-        texts_of, "segment string, place int, doc_id long, n_words long")
+        texts_of, "segment long, place int, doc_id long, n_words long")
     found = None
     for items in item_blocks(benchmark, block):
         hits = search(index, items, window, reach)

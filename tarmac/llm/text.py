@@ -8,10 +8,12 @@ itself does not depend on how long a text is.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 #: Bytes hashed at a time; temporary arrays take eight times this.
 PIECE = 1 << 19
@@ -127,3 +129,8 @@ def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
         total *= _STEP
         total += words[k:k + count]
     return mix(total)
+
+
+def own_names() -> Iterator[int]:
+    """Numbers that no other task of the stage gives out; for rows that are written before they are read."""
+    return itertools.count(TaskContext.get().partitionId() << 32)
