@@ -23,13 +23,10 @@ MISSING_TEXT = "NA"
 
 # A finite decimal: sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.  No "inf"/"nan" words.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An integer as written by the delivery format: optional minus, digits only.
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
-
-_INT_LOW = -2147483649.0  # exclusive bounds, so truncation toward zero stays in range
-_INT_HIGH = 2147483648.0
+INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 
 
 def is_missing(c: Column) -> Column:
@@ -51,14 +48,10 @@ def number_rule(c: Column, source_type: DataType | None = None) -> Column:
     if source_type is not None and isinstance(source_type, IntegerType):
         return c
     if source_type is not None and isinstance(source_type, NumericType):
-        d = c.cast("double")
-    else:
-        text = c.cast("string")
-        trimmed = F.trim(text)
-        readable = text.isNotNull() & (text != F.lit(MISSING_TEXT)) & trimmed.rlike(DECIMAL_PATTERN)
-        d = F.when(readable, trimmed.try_cast("double"))
-    in_range = (d > F.lit(_INT_LOW)) & (d < F.lit(_INT_HIGH))
-    return F.when(in_range, d.cast("int")).cast(IntegerType())
+        return c.cast("double").try_cast("int")
+    # Each value is named twice only; null and ``NA`` do not match the pattern.
+    trimmed = F.trim(c.cast("string"))
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double")).try_cast("int")
 
 
 def is_integer_text(c: Column) -> Column:

@@ -95,7 +95,7 @@ def importance_table(spark, importances, names: Sequence[str]) -> DataFrame:
 
 def tree_node_rows(model) -> list[tuple]:
     """The nodes of a fitted regression tree as ``(node_id, parent_id, is_left,
-    depth, feature_index, threshold, n_rows, prediction)``, inner nodes sending
+    depth, feature_index, threshold, n_rows, prediction, gain)``, inner nodes sending
     rows with ``feature <= threshold`` left.
 
     The model is saved to the shared checkpoint folder and its node table read
@@ -106,7 +106,7 @@ def tree_node_rows(model) -> list[tuple]:
     path = scratch_path(spark, "tree")
     model.write().overwrite().save(path)
     nodes = spark.read.parquet(f"{path}/data").select(
-        "id", "prediction", "rawCount", "leftChild", "rightChild",
+        "id", "prediction", "rawCount", "gain", "leftChild", "rightChild",
         F.col("split.featureIndex").alias("fi"),
         F.try_element_at("split.leftCategoriesOrThreshold", F.lit(1)).alias("thr")).collect()
     by_id = {r["id"]: r for r in nodes}
@@ -124,7 +124,7 @@ def tree_node_rows(model) -> list[tuple]:
         r = by_id[i]
         inner = r["leftChild"] is not None and r["leftChild"] >= 0
         rows.append((i, parent[i], is_left[i], depth[i], int(r["fi"]) if inner else None,
-                     float(r["thr"]) if inner else None, int(r["rawCount"]), float(r["prediction"])))
+                     float(r["thr"]) if inner else None, int(r["rawCount"]), float(r["prediction"]), float(r["gain"])))
     return rows
 
 
@@ -134,29 +134,33 @@ def tree_nodes(model, names: Sequence[str]) -> DataFrame:
     from pyspark.sql import SparkSession
 
     rows = [(i, p, left, d, names[f] if f is not None else None, t, n, pred)
-            for i, p, left, d, f, t, n, pred in tree_node_rows(model)]
+            for i, p, left, d, f, t, n, pred, _ in tree_node_rows(model)]
     schema = ("node_id int, parent_id int, is_left boolean, depth int, feature_name string, "
               "threshold double, n_rows long, prediction double")
     spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     return spark.createDataFrame(rows, schema)
 
 
-def truncated_tree(nodes: list[tuple], features: str, max_depth: int) -> Column:
-    """The prediction of a fitted tree cut at ``max_depth``, as a column expression
-    over an array-of-doubles column: a node at the cut predicts its own mean."""
+def cut_predictions(nodes: list[tuple], max_depth: int, min_gain: float) -> list[float]:
+    """What each leaf of a fitted tree, from left to right, predicts when the tree is cut
+    at ``max_depth`` and at splits that gain less than ``min_gain``: the mean of the
+    highest node above it that no longer splits."""
     by_id = {n[0]: n for n in nodes}
     kids = {}
     for i, parent, left, *_ in nodes:
         if parent is not None:
             kids.setdefault(parent, {})[left] = i
-
-    def build(i):
-        _, _, _, depth, fi, thr, _, pred = by_id[i]
-        if fi is None or depth >= max_depth or i not in kids:
-            return F.lit(pred)
-        return F.when(F.col(features)[fi] <= F.lit(thr), build(kids[i][True])).otherwise(build(kids[i][False]))
-
-    return build(0)
+    out, todo = [], [(0, None)]
+    while todo:
+        i, value = todo.pop()
+        depth, prediction, gain = by_id[i][3], by_id[i][7], by_id[i][8]
+        if value is None and (i not in kids or depth >= max_depth or gain < min_gain):
+            value = prediction
+        if i in kids:
+            todo += [(kids[i][False], value), (kids[i][True], value)]
+        else:
+            out.append(value)
+    return out
 
 
 def exact_stump(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -260,45 +264,43 @@ def tune_boosted_rounds(make_estimator, train: DataFrame, rounds: Sequence[int],
     return Tuning(model, scores, dict(grid[best]))
 
 
-def tune_tree_depths(make_estimator, train: DataFrame, grid: list[dict], fold_col: str = "fold",
-                     folds: int = 5, parallelism: int = 4, label: str = "label_d",
-                     features: str = "features", param_columns: Sequence[tuple[str, str, str]] = ()) -> Tuning:
+def tune_tree(make_estimator, train: DataFrame, grid: list[dict], fold_col: str = "fold",
+              folds: int = 5, parallelism: int = 4, label: str = "label_d",
+              param_columns: Sequence[tuple[str, str, str]] = ()) -> Tuning:
     """Cross-validate a regression-tree grid with one fit per fold and setting
-    other than the depth limit.
-
-    Trees grow level by level and a node's split depends only on the rows
-    reaching it, so the tree fitted with the deepest limit, cut at a smaller
-    depth, is the tree that limit would give (an inner node predicts the mean of
-    its rows, as a leaf there would).  Each (setting, fold) is fitted once at the
-    deepest limit; every shallower candidate is scored from the cut tree, all
-    in one pass over the held-out fold.  The winner is refitted on all of
+    other than the depth limit and the least gain.
+
+    Trees grow level by level and a node's best split depends only on the rows
+    reaching it, so the tree fitted with the deepest limit and the lowest gain holds
+    every other one: cut at a smaller depth, or at splits that gain too little, it is
+    the tree those limits would give (an inner node predicts the mean of its rows, as
+    a leaf there would).  Each held-out row is sent to its leaf once, and all
+    candidates look up what that leaf predicts.  The winner is refitted on all of
     ``train``."""
     from concurrent.futures import ThreadPoolExecutor
 
-    depths = sorted({g["maxDepth"] for g in grid})
-    top = depths[-1]
-    rest_keys = sorted({k for g in grid for k in g if k != "maxDepth"})
+    cuts = sorted({(g["maxDepth"], g.get("minInfoGain", 0.0)) for g in grid})
+    deepest = {"maxDepth": max(d for d, _ in cuts), "minInfoGain": min(g for _, g in cuts)}
+    rest_keys = sorted({k for g in grid for k in g} - {"maxDepth", "minInfoGain"})
     settings = sorted({tuple(g[k] for k in rest_keys) for g in grid})
     tasks = [(s, k) for s in settings for k in range(folds)]
 
     def score(task):
         setting, k = task
-        params = dict(zip(rest_keys, setting))
-        model = make_estimator(maxDepth=top, **params).fit(train.where(F.col(fold_col) != k))
+        model = make_estimator(**deepest, **dict(zip(rest_keys, setting))).fit(train.where(F.col(fold_col) != k))
         nodes = tree_node_rows(model)
-        held = model.transform(train.where(F.col(fold_col) == k))
-        preds = {d: truncated_tree(nodes, features, d) for d in depths if d != top}
-        preds[top] = F.col(model.getPredictionCol())
-        y = F.col(label)
-        errs = held.agg(*[F.sqrt(F.avg((p - y) * (p - y))).alias(f"d{d}") for d, p in preds.items()]).collect()[0]
-        return setting, k, {d: errs[f"d{d}"] for d in depths}
+        held = model.setLeafCol("_leaf").transform(train.where(F.col(fold_col) == k))
+        y, leaf = F.col(label), F.col("_leaf").cast("int")
+        miss = [F.get(F.lit(cut_predictions(nodes, *cut)), leaf) - y for cut in cuts]
+        errs = held.agg(*[F.sqrt(F.avg(m * m)).alias(f"c{i}") for i, m in enumerate(miss)]).collect()[0]
+        return setting, k, dict(zip(cuts, errs))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(score, tasks))
     means = []
     for g in grid:
-        setting = tuple(g[k] for k in rest_keys)
-        per_fold = [res[g["maxDepth"]] for s, _, res in results if s == setting]
+        setting, cut = tuple(g[k] for k in rest_keys), (g["maxDepth"], g.get("minInfoGain", 0.0))
+        per_fold = [res[cut] for s, _, res in results if s == setting]
         means.append(sum(per_fold) / len(per_fold))
     best = min(range(len(grid)), key=lambda i: (means[i], i))
     model = make_estimator(**grid[best]).fit(train)

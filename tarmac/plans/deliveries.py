@@ -56,11 +56,14 @@ def flight_checks():
             + flag_checks(["Cancelled", "Diverted"]))
 
 
-def validate_flight_rows(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Every format violation of the raw rows, written to a quarantine table and returned."""
+def validate_flight_rows(spark: SparkSession, folder: str, quarantine: str | None = None,
+                         clean: str | None = None) -> DataFrame:
+    """Every format violation of the raw rows, written to a quarantine table and returned; rows
+    without any are written unchanged to ``clean``."""
     checked = check_rows(read_table(spark, folder, RECORDS), flight_checks(), ROW_KEY)
     quarantine = quarantine or scratch_path(spark, "quarantine")
     checked.violations.write.mode("overwrite").parquet(quarantine)
+    checked.clean.write.mode("overwrite").parquet(clean or scratch_path(spark, "valid"))
     return spark.read.parquet(quarantine)
 
 

@@ -52,9 +52,9 @@ def category_embedding(spark: SparkSession, folder: str) -> DataFrame:
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The 13 prepared features projected, uncentred, onto their first two principal axes."""
     prepared, _ = prepare(read_table(spark, folder, RECORDS))
-    axes = principal_axes(prepared, FEATURES, k=2)
-    return prepared.select(*ROW_KEY, project(FEATURES, axes[0]).alias("pc1"),
-                           project(FEATURES, axes[1]).alias("pc2"))
+    names = kept_features(prepared)
+    axes = principal_axes(prepared, names, k=2)
+    return prepared.select(*ROW_KEY, project(names, axes[0]).alias("pc1"), project(names, axes[1]).alias("pc2"))
 
 
 def row_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +62,14 @@ def row_id(spark: SparkSession, folder: str) -> DataFrame:
     return row_ids(read_table(spark, folder, RECORDS).select(*ROW_KEY))
 
 
-def assemble(prepared: DataFrame, features=FEATURES) -> DataFrame:
-    """Prepared rows as ``src_file, line_no, features (array<double>), label``."""
+def kept_features(prepared: DataFrame) -> list[str]:
+    """The feature columns that the preparation kept, in table order."""
+    return [c for c in FEATURES if c in prepared.columns]
+
+
+def assemble(prepared: DataFrame, features=None) -> DataFrame:
+    """Prepared rows as ``src_file, line_no, features (array<double>), label``; all kept features by default."""
+    features = features or kept_features(prepared)
     return prepared.select(*ROW_KEY, feature_array(features).alias("features"),
                            F.col(LABEL).alias("label"))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.modeling import (cross_validate, exact_stump, fold_of, importance_table,
                                        params_table, regression_metrics, split_side, tree_nodes,
-                                       tune_boosted_rounds, tune_tree_depths, with_vector)
+                                       tune_boosted_rounds, with_vector)
+from tarmac.operators.modeling import tune_tree as fit_and_cut_trees
 from tarmac.plans.encodings import assemble
 from tarmac.plans.layout import FEATURES, LABEL, ROW_KEY, SEED, TRAIN_PERCENT
 from tarmac.plans.prepare import FittedPreparation, prepare
@@ -43,9 +44,6 @@ TREE_COLUMNS = [("maxDepth", "max_depth", "int"), ("maxBins", "max_bins", "int")
 FOREST_COLUMNS = [("numTrees", "num_trees", "int"), ("subsamplingRate", "subsampling_rate", "double")]
 BOOSTED_COLUMNS = [("maxIter", "rounds", "int"), ("stepSize", "step_size", "double")]
 
-# Training rows from which tree tuning fits each setting once at the deepest limit.
-DEPTH_CUT_MIN_ROWS = 1_000_000
-
 # Features whose split points a depth-one tree can enumerate exactly.
 STUMP_FEATURES = ["Month", "DayofMonth", "DayOfWeek", "Origin_cat", "Dest_cat"]
 
@@ -125,6 +123,7 @@ class Report:
     params: DataFrame
     model: object
     fit_seconds: float
+    best_params: dict
     importances: DataFrame | None = None
     rules: DataFrame | None = None
     positions: DataFrame | None = None
@@ -151,12 +150,8 @@ def tune_report(family: str, sets: TrainingSets, parallelism: int | None = None)
     if family == "boosted":
         tuning = tune_boosted_rounds(boosted_estimator, sets.train, BOOSTED_ROUNDS, BOOSTED_STEPS,
                                      "fold", 5, parallelism)
-    elif family == "tree" and sets.train.count() >= DEPTH_CUT_MIN_ROWS:
-        # Large inputs: one deepest fit per setting and fold, shallower limits scored
-        # from the cut tree.  Small inputs: fixed per-fit costs dominate, so every
-        # candidate is fitted.  Both give the same scores.
-        tuning = tune_tree_depths(tree_estimator, sets.train, grid, "fold", 5, parallelism,
-                                  "label_d", "features", columns)
+    elif family == "tree":
+        tuning = fit_and_cut_trees(tree_estimator, sets.train, grid, "fold", 5, parallelism, "label_d", columns)
     else:
         tuning = cross_validate(make(), grid, sets.train, "fold", parallelism, 5, SEED, columns)
     fit_seconds = time.time() - started
@@ -164,7 +159,7 @@ def tune_report(family: str, sets: TrainingSets, parallelism: int | None = None)
     model = tuning.best_model
     metrics = regression_metrics(predictions(model, sets.test))
     report = Report(family, metrics, tuning.scores, params_table(spark, tuning.best_params), model,
-                    fit_seconds, positions=feature_position_table(spark, sets.feature_names))
+                    fit_seconds, tuning.best_params, positions=feature_position_table(spark, sets.feature_names))
     if family == "tree":
         report.rules = tree_nodes(model, sets.feature_names)
     else:
@@ -382,11 +377,11 @@ def score_new_flights(spark: SparkSession, folder: str, out: str | None = None)
 MODEL_CHOICES = {1: ("tree",), 2: ("forest",), 3: ("boosted",), 4: ("tree", "forest", "boosted")}
 
 
-def run_delay_application(spark: SparkSession, folder: str, choice: int | None = 4,
+def run_delay_application(spark: SparkSession, folder: str, choice: int | None = None,
                           out: str | None = None) -> DataFrame:
     """The application: validate the model choice (1 tree, 2 forest, 3 boosted
-    stumps, 4 all), ingest the delivery files to Parquet, then tune and
-    evaluate the chosen families on one split."""
+    stumps, 4 all; any other value, or none, ends the run with an empty table), ingest
+    the delivery files to Parquet, then tune and evaluate the chosen families on one split."""
     empty = spark.createDataFrame([], "model string, metric string, value double")
     if choice not in MODEL_CHOICES:
         log.error("model choice must be 1 (tree), 2 (forest), 3 (boosted stumps) or 4 (all); got %r", choice)
@@ -402,3 +397,18 @@ def run_delay_application(spark: SparkSession, folder: str, choice: int | None =
     sets.release()
     log.info("training finished in %.1f s", time.time() - started)
     return result
+
+
+def run_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The application with every model family chosen."""
+    return run_delay_application(spark, folder, choice=4)
+
+
+def winning_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """The parameter values with which each model family did best, fixed ones included."""
+    sets = flight_training_sets(spark, folder)
+    fixed = {"tree": {}, "forest": FOREST_FIXED, "boosted": {"maxDepth": 1}}
+    rows = [(family, name, float(value)) for family in FAMILIES
+            for name, value in (fixed[family] | tune_report(family, sets).best_params).items()]
+    sets.release()
+    return spark.createDataFrame(rows, "model string, parameter string, value double")

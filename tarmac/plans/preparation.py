@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning
+from tarmac.operators.cleaning import fill_constant
 from tarmac.operators.features import bucketize
-from tarmac.operators.imputation import column_stats, fill_table
+from tarmac.operators.imputation import column_stats, fill_means, fill_table, fill_values_from_row
+from tarmac.operators.profiling import null_counts
 from tarmac.plans.layout import (EXCLUDED_COLUMNS, FLIGHT_COLUMNS, IMPUTED_NUMERIC,
                                  KEPT_CATEGORICAL, KEPT_NUMERIC, LABEL, LEAKAGE_COLUMNS,
                                  ROW_KEY, SPARSE_DENOMINATOR, SPARSE_NUMERATOR, TIER_SPLITS)
 from tarmac.plans.prepare import (MISSING_AIRPORT, fit_preparation, labelled_flights, prepare,
                                   typed_flights)
 from tarmac.plans.sqltext import num, prepared_ctes, typed_select
+from tarmac.sources.storage import freeze
 from tarmac.sources.tables import read_table
 
 RECORDS = "ontime_records"
@@ -105,7 +108,6 @@ def airport_tiers(spark: SparkSession, folder: str) -> DataFrame:
 def frequency_index(spark: SparkSession, folder: str) -> DataFrame:
     """Origin and destination replaced by their 0-based frequency rank."""
     from tarmac.operators.features import apply_dictionary, frequency_dictionary
-    from tarmac.sources.storage import freeze
     labelled = labelled_flights(records(spark, folder))
     dictionary = freeze(frequency_dictionary(labelled, KEPT_CATEGORICAL, fill=MISSING_AIRPORT))
     df = labelled.select(*ROW_KEY, *KEPT_CATEGORICAL)
@@ -123,11 +125,15 @@ def bucketize_taxi_out(spark: SparkSession, folder: str) -> DataFrame:
 def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Per numeric feature: mean over labelled rows, truncated fill value, nulls before and after."""
     labelled = labelled_flights(records(spark, folder))
-    stats = column_stats(labelled, IMPUTED_NUMERIC)
-    table = fill_table(stats, IMPUTED_NUMERIC)
-    return table.select("column_name", "mean", "fill_value", "nulls_before",
-                        F.when(F.col("mean").isNull(), F.col("nulls_before"))
-                        .otherwise(F.lit(0)).cast("long").alias("nulls_after"))
+    stats = freeze(column_stats(labelled, IMPUTED_NUMERIC))
+    after = null_counts(imputed(labelled, stats), IMPUTED_NUMERIC).select("column_name", F.col("null_count").cast("long").alias("nulls_after"))
+    return fill_table(stats, IMPUTED_NUMERIC).select("column_name", "mean", "fill_value", "nulls_before").join(after, "column_name")
+
+
+def imputed(labelled: DataFrame, stats: DataFrame) -> DataFrame:
+    """Labelled rows with numeric gaps filled by the truncated means in ``stats`` and missing airports by the text 0."""
+    fills = fill_values_from_row(stats.first(), IMPUTED_NUMERIC)
+    return fill_constant(fill_means(labelled, IMPUTED_NUMERIC, fills), MISSING_AIRPORT, KEPT_CATEGORICAL)
 
 
 def impute_mean_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +154,6 @@ def _raw_labelled(raw: DataFrame) -> DataFrame:
 def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw flight column: missing values among labelled rows and whether the
     share is above 70% (compared exactly), which drops the column."""
-    from tarmac.operators.profiling import null_counts
     counts = null_counts(_raw_labelled(records(spark, folder)), FLIGHT_COLUMNS)
     return counts.select(
         "column_name", "null_count", F.col("n_rows").cast("long"),
@@ -234,7 +239,6 @@ def delay_cause_shares(spark: SparkSession, folder: str) -> DataFrame:
     from tarmac.functions.numbers import number_rule
     from tarmac.operators.features import apply_dictionary, frequency_dictionary
     from tarmac.plans.layout import CAUSE_COLUMNS
-    from tarmac.sources.storage import freeze
 
     raw = records(spark, folder)
     labelled = labelled_flights(raw, keep=ROW_KEY + CAUSE_COLUMNS)

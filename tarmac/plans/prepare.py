@@ -88,7 +88,10 @@ def fit_preparation(labelled: DataFrame, by: Sequence[str] = (),
     dropped = sparse_columns(global_row, features + categorical, SPARSE_NUMERATOR, SPARSE_DENOMINATOR)
     kept_features = [c for c in features if c not in dropped]
     if by:
-        fills = freeze(per_group_fills(stats, kept_features, by))
+        # A group without any value in a feature takes the mean over all rows.
+        overall = fill_values_from_row(global_row, kept_features)
+        own = per_group_fills(stats, kept_features, by)
+        fills = freeze(own.fillna({f"{c}__fill": v for c, v in overall.items() if v is not None}))
     else:
         fills = fill_values_from_row(global_row, kept_features)
     kept_cats = [c for c in categorical if c not in dropped]

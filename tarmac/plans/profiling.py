@@ -16,6 +16,7 @@ from tarmac.operators import cleaning, profiling
 from tarmac.plans.layout import (FLIGHT_COLUMNS, KEPT_NUMERIC, LABEL, LEAKAGE_COLUMNS, ROW_KEY)
 from tarmac.plans.prepare import labelled_flights, prepare
 from tarmac.plans.sqltext import num, prepared_ctes, typed_select
+from tarmac.sources.storage import scratch_path
 from tarmac.sources.tables import read_table
 
 RECORDS = "ontime_records"
@@ -190,7 +191,7 @@ SUMMARY_STATS_SQL = f"WITH lab AS (SELECT * FROM ({typed_select()}) WHERE ArrDel
 def label_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of each integer column of the prepared table with arrival delay."""
     prepared = prepare(records(spark, folder))[0]
-    return profiling.label_correlation(prepared, KEPT_NUMERIC, LABEL)
+    return profiling.label_correlation(prepared, [c for c in KEPT_NUMERIC if c in prepared.columns], LABEL)
 
 
 LABEL_CORRELATION_SQL = "WITH " + prepared_ctes() + " " + " UNION ALL ".join(
@@ -282,9 +283,12 @@ def explore(raw: DataFrame, n_preview: int = 20) -> Exploration:
     return Exploration(preview, trimmed, profiling.column_profile(trimmed, profiled, 10))
 
 
-def explore_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile of the flight columns left after dropping the leaking columns and Year."""
-    return explore(records(spark, folder)).profile
+def explore_flights(spark: SparkSession, folder: str, preview: str | None = None) -> DataFrame:
+    """Profile of the flight columns left after dropping the leaking columns and Year; the
+    first rows of the raw table are written as Parquet to ``preview``."""
+    found = explore(records(spark, folder))
+    found.preview.write.mode("overwrite").parquet(preview or scratch_path(spark, "preview"))
+    return found.profile
 
 
 EXPLORE_FLIGHTS_SQL = _profile_sql([c for c in FLIGHT_COLUMNS if c not in LEAKAGE_COLUMNS])

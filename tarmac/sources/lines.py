@@ -26,7 +26,7 @@ _PROTECT = "\u0001"
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:

@@ -136,20 +136,20 @@ def test_boosted_round_prefixes_score_like_separate_fits(spark):
 
 def test_tree_depth_cuts_score_like_separate_fits(spark):
     import random
-    from tarmac.operators.modeling import tune_tree_depths
+    from tarmac.operators.modeling import tune_tree
     rnd = random.Random(13)
     rows = [(f"f{i % 4}", i, [float(rnd.randint(0, 30)), float(rnd.randint(0, 6)), float(rnd.random())],
              float(rnd.randint(-20, 60))) for i in range(800)]
     df = with_vector(spark.createDataFrame(rows, "src_file string, line_no long, features array<double>, label_d double"))
     df = df.withColumn("fold", fold_of(["src_file", "line_no"])).cache()
-    grid = [{"maxDepth": d, "maxBins": b, "minInstancesPerNode": m, "minInfoGain": 0.0}
-            for d in (1, 2, 4) for b in (8, 16) for m in (1, 5)]
+    grid = [{"maxDepth": d, "maxBins": b, "minInstancesPerNode": m, "minInfoGain": g}
+            for d in (1, 2, 4) for b in (8, 16) for m in (1, 5) for g in (0.0, 3.0, 8.0)]
     cols = [("maxDepth", "max_depth", "int"), ("maxBins", "max_bins", "int"),
-            ("minInstancesPerNode", "min_rows_per_node", "int")]
-    fast = tune_tree_depths(modeling.tree_estimator, df, grid, "fold", 5, 4, "label_d", "features", cols)
+            ("minInstancesPerNode", "min_rows_per_node", "int"), ("minInfoGain", "min_gain", "double")]
+    fast = tune_tree(modeling.tree_estimator, df, grid, "fold", 5, 4, "label_d", cols)
     slow = cross_validate(modeling.tree_estimator(), grid, df, "fold", 4, 5, 7, cols)
-    a = {(r.max_depth, r.max_bins, r.min_rows_per_node): r.mean_rmse for r in fast.scores.collect()}
-    b = {(r.max_depth, r.max_bins, r.min_rows_per_node): r.mean_rmse for r in slow.scores.collect()}
+    a = {(r.max_depth, r.max_bins, r.min_rows_per_node, r.min_gain): r.mean_rmse for r in fast.scores.collect()}
+    b = {(r.max_depth, r.max_bins, r.min_rows_per_node, r.min_gain): r.mean_rmse for r in slow.scores.collect()}
     assert a.keys() == b.keys()
     for key in a:
         assert a[key] == pytest.approx(b[key], rel=1e-9), key
