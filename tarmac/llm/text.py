@@ -19,7 +19,7 @@ from pyspark import TaskContext
 PIECE = 1 << 19
 
 _random = np.random.default_rng(20240601)
-_BYTE_VALUE = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUE = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -92,7 +92,8 @@ _powers = np.ones(1, dtype=np.uint64)
 _inverse = np.ones(1, dtype=np.uint64)
 
 
-def _grown(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least the first ``n`` powers of the hash's multiplier, and of its inverse."""
     global _powers, _inverse
     if len(_powers) < n:
         steps = np.full(n, _STEP, dtype=np.uint64)
@@ -110,9 +111,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + PIECE, side="right")))
         first, last = int(starts[i]), int(ends[j - 1])
-        up, down = _grown(last - first + 1)
+        up, down = powers(last - first + 1)
         sums = np.zeros(last - first + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[data[first:last]] * up[:last - first], out=sums[1:])
+        np.cumsum(BYTE_VALUE[data[first:last]] * up[:last - first], out=sums[1:])
         s = starts[i:j] - first
         out[i:j] = (sums[ends[i:j] - first] - sums[s]) * down[s]
         i = j
