@@ -78,8 +78,9 @@ def repeated_starts(before: list[bytes], after: list[bytes], least: np.ndarray,
         letters[k, 1:len(before[n]) + 1] = BYTE_VALUE[np.frombuffer(before[n], np.uint8)[::-1]]
     left = np.cumsum(letters * powers(widest + 1)[0][:widest + 1], axis=1, dtype=np.uint64)
     found = np.zeros((len(rows), widest + 1), dtype=bool)
-    for low in range(0, widest + 1, 32):
-        distance = np.arange(low, min(low + 32, widest + 1))
+    step = max(32, (1 << 16) // len(rows))  # distances taken at a time: all of them in a small group
+    for low in range(0, widest + 1, step):
+        distance = np.arange(low, min(low + step, widest + 1))
         alike = np.cumsum(shared[:, None] < (length - distance)[None, :], axis=0).astype(np.uint64)
         code = mix(left[:, distance] ^ mix(alike))
         real = (distance[None, :] >= least[rows][:, None]) & (distance[None, :] <= most[rows][:, None])
