@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import LOWER, text_bytes
+from tarmac.llm.text import LOWER, pieces, text_bytes
 from tarmac.sources.tables import read_table
 
 LENGTH = 128
@@ -141,15 +141,17 @@ def _classifier(network: ByteNetwork | None):
         if network is None:
             return best, score
         data, offsets = text_bytes(column)
-        rows, many = windows(data, offsets)
-        chance = np.concatenate([np.zeros((1, len(network.labels)))] + [
-            network.probabilities(network.highest(rows[i:i + 64])) for i in range(0, len(rows), 64)])
-        sums = np.cumsum(chance, axis=0, dtype=np.float64)
-        last = np.cumsum(many)
-        mean = (sums[last] - sums[last - many]) / np.maximum(many, 1)[:, None]
-        for i in np.flatnonzero(many):
-            best[i] = network.labels[int(mean[i].argmax())]
-        return best, np.clip(mean.max(axis=1), 0, 1)
+        for i, j in pieces(offsets):
+            rows, many = windows(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+            chance = np.concatenate([np.zeros((1, len(network.labels)))] + [
+                network.probabilities(network.highest(rows[k:k + 64])) for k in range(0, len(rows), 64)])
+            sums = np.cumsum(chance, axis=0, dtype=np.float64)
+            last = np.cumsum(many)
+            mean = (sums[last] - sums[last - many]) / np.maximum(many, 1)[:, None]
+            for k in np.flatnonzero(many):
+                best[i + k] = network.labels[int(mean[k].argmax())]
+            score[i:j] = np.clip(mean.max(axis=1), 0, 1)
+        return best, score
 
     return classify
 
