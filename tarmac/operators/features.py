@@ -88,15 +88,32 @@ def one_hot_encode(df: DataFrame, columns: Sequence[str], suffix: str = "_OneHot
     """Index each text column by frequency (ties alphabetical) and one-hot encode it,
     the last category becoming all zeros.  Rows with a null in any of the
     columns are skipped.  Only the source and helper columns are removed."""
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+    from pyspark.ml.feature import OneHotEncoder
+
+    indexed, idx, _ = _frequency_indexed(df, columns)
+    enc = OneHotEncoder(inputCols=idx, outputCols=[c + suffix for c in columns], dropLast=True).fit(indexed)
+    return enc.transform(indexed).drop(*idx, *columns)
+
+
+def one_hot_positions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The vectors of ``one_hot_encode`` as two numbers each: ``<column>_size``, and
+    ``<column>_position`` of the one (null for the last category, which has none)."""
+    indexed, idx, sizes = _frequency_indexed(df, columns)
+    for c, i, n in zip(columns, idx, sizes):
+        indexed = (indexed.withColumn(f"{c}_size", F.lit(n - 1))
+                   .withColumn(f"{c}_position", F.when(F.col(i) < n - 1, F.col(i)).cast("int")))
+    return indexed.drop(*idx, *columns)
+
+
+def _frequency_indexed(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str], list[int]]:
+    """Rows without a null in ``columns``, with their frequency ranks; these columns' names; distinct values."""
+    from pyspark.ml.feature import StringIndexer
 
     idx = [f"_{c}_idx" for c in columns]
-    outs = [c + suffix for c in columns]
     kept = df.dropna(subset=list(columns))
     indexer = StringIndexer(inputCols=list(columns), outputCols=idx,
                             stringOrderType="frequencyDesc", handleInvalid="skip").fit(kept)
-    enc = OneHotEncoder(inputCols=idx, outputCols=outs, dropLast=True).fit(indexer.transform(kept))
-    return enc.transform(indexer.transform(kept)).drop(*idx, *columns)
+    return indexer.transform(kept), idx, [len(labels) for labels in indexer.labelsArray]
 
 
 def row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.deliveries import collapse_copies, latest_per_key
+from tarmac.operators.current_table import merge_into_table
+from tarmac.operators.deliveries import collapse_copies
 from tarmac.operators.validation import check_rows, date_checks, flag_checks, integer_text_checks
 from tarmac.plans.layout import FLIGHT_COLUMNS, FLIGHT_IDENTITY, INTEGER_TEXT_COLUMNS, ROW_KEY
 from tarmac.sources.storage import scratch_path
@@ -34,14 +35,14 @@ DEDUPE_REPEATED_LINES_SQL = ("SELECT src_file, min(line_no) AS line_no, count(*)
                              + ", ".join(f'"{c}"' for c in FLIGHT_COLUMNS))
 
 
-def current_flights(raw: DataFrame) -> DataFrame:
-    """One row per flight identity: the row of the most recently landed file."""
-    return latest_per_key(raw, FLIGHT_IDENTITY, PRECEDENCE)
+def apply_revised_deliveries(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """All deliveries merged into the current flight table, later files winning; returns that table.
 
-
-def apply_revised_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """All deliveries merged into the current flight table, later files winning."""
-    return current_flights(read_table(spark, folder, RECORDS))
+    ``table`` is where it is kept, with a folder ``<table>-staging`` beside it; a new one by default.
+    Running again with the same files changes nothing."""
+    table = (table or scratch_path(spark, "current-flights")).rstrip("/")
+    return merge_into_table(read_table(spark, folder, RECORDS), table, f"{table}-staging",
+                            FLIGHT_IDENTITY, PRECEDENCE, ["Year", "Month"])
 
 
 APPLY_REVISED_DELIVERIES_SQL = ("SELECT * EXCLUDE (_r) FROM (SELECT *, row_number() OVER (PARTITION BY "

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.features import (category_embeddings, feature_array, one_hot_encode,
+from tarmac.operators.features import (category_embeddings, feature_array, one_hot_positions,
                                        principal_axes, project, row_ids)
 from tarmac.plans.layout import FEATURES, KEPT_CATEGORICAL, LABEL, ROW_KEY
 from tarmac.plans.prepare import labelled_flights, prepare, prepared_columns
@@ -18,18 +18,9 @@ RECORDS = "ontime_records"
 
 def one_hot_airports(spark: SparkSession, folder: str) -> DataFrame:
     """Origin and destination one-hot encoded (last category all zeros), as size and set position."""
-    from pyspark.ml.functions import vector_to_array
-
-    labelled = labelled_flights(read_table(spark, folder, RECORDS))
-    encoded = one_hot_encode(labelled, KEPT_CATEGORICAL)
-
-    def parts(c, prefix):
-        arr = vector_to_array(F.col(f"{c}_OneHotEncoder"))
-        pos = F.array_position(arr, 1.0)
-        return [F.size(arr).cast("int").alias(f"{prefix}_size"),
-                F.when(pos > 0, pos - 1).cast("int").alias(f"{prefix}_position")]
-
-    return encoded.select(*ROW_KEY, *parts("Origin", "origin"), *parts("Dest", "dest"))
+    labelled = labelled_flights(read_table(spark, folder, RECORDS)).select(*ROW_KEY, *KEPT_CATEGORICAL)
+    return one_hot_positions(labelled, KEPT_CATEGORICAL).select(
+        *ROW_KEY, *[F.col(f"{c}_{part}").alias(f"{c.lower()}_{part}") for c in KEPT_CATEGORICAL for part in ("size", "position")])
 
 
 ONE_HOT_AIRPORTS_SQL = f"""
@@ -67,10 +58,10 @@ def kept_features(prepared: DataFrame) -> list[str]:
     return [c for c in FEATURES if c in prepared.columns]
 
 
-def assemble(prepared: DataFrame, features=None) -> DataFrame:
-    """Prepared rows as ``src_file, line_no, features (array<double>), label``; all kept features by default."""
+def assemble(prepared: DataFrame, features=None, key=ROW_KEY) -> DataFrame:
+    """Prepared rows as their key, ``features`` (array<double>) and ``label``; all kept features by default."""
     features = features or kept_features(prepared)
-    return prepared.select(*ROW_KEY, feature_array(features).alias("features"),
+    return prepared.select(*key, feature_array(features).alias("features"),
                            F.col(LABEL).alias("label"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -56,25 +57,28 @@ class TrainingSets:
     test: DataFrame
     feature_names: list
     fitted: FittedPreparation | None = None
+    key: Sequence[str] = tuple(ROW_KEY)
 
     def release(self):
         """Drop the cached training rows (the checkpointed copy stays readable)."""
         self.train.unpersist()
 
 
-def split_rows(prepared: DataFrame) -> DataFrame:
+def split_rows(prepared: DataFrame, key: Sequence[str] = ROW_KEY) -> DataFrame:
     """Prepared rows with their side: 'train' or 'test', about 70/30, seed 7."""
-    return prepared.withColumn("side", split_side(ROW_KEY, SEED, TRAIN_PERCENT))
+    return prepared.withColumn("side", split_side(key, SEED, TRAIN_PERCENT))
 
 
-def training_sets(prepared: DataFrame, fitted: FittedPreparation | None = None) -> TrainingSets:
+def training_sets(prepared: DataFrame, fitted: FittedPreparation | None = None,
+                  key: Sequence[str] = ROW_KEY) -> TrainingSets:
+    """Prepared rows, named by ``key``, ready for fitting and testing models."""
     names = [c for c in FEATURES if c in prepared.columns]
-    rows = split_rows(assemble(prepared, names)).withColumn("label_d", F.col("label").cast("double"))
+    rows = split_rows(assemble(prepared, names, key), key).withColumn("label_d", F.col("label").cast("double"))
     rows = freeze(with_vector(rows))
-    train = (rows.where(F.col("side") == "train").withColumn("fold", fold_of(ROW_KEY, SEED, 5))
+    train = (rows.where(F.col("side") == "train").withColumn("fold", fold_of(key, SEED, 5))
              .persist(StorageLevel.MEMORY_AND_DISK))
     test = rows.where(F.col("side") == "test")
-    return TrainingSets(train, test, names, fitted)
+    return TrainingSets(train, test, names, fitted, key)
 
 
 def flight_training_sets(spark: SparkSession, folder: str) -> TrainingSets:
@@ -107,8 +111,8 @@ FAMILIES = {
 }
 
 
-def predictions(model, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*ROW_KEY, "label", "prediction")
+def predictions(model, rows: DataFrame, key: Sequence[str] = ROW_KEY) -> DataFrame:
+    return model.transform(rows).select(*key, "label", "prediction")
 
 
 # ---------------------------------------------------------------- reports
@@ -157,7 +161,7 @@ def tune_report(family: str, sets: TrainingSets, parallelism: int | None = None)
     fit_seconds = time.time() - started
     log.info("%s: tuned %d candidates in %.1f s", family, len(grid), fit_seconds)
     model = tuning.best_model
-    metrics = regression_metrics(predictions(model, sets.test))
+    metrics = regression_metrics(predictions(model, sets.test, sets.key))
     report = Report(family, metrics, tuning.scores, params_table(spark, tuning.best_params), model,
                     fit_seconds, tuning.best_params, positions=feature_position_table(spark, sets.feature_names))
     if family == "tree":

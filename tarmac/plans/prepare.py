@@ -110,8 +110,9 @@ def prepared_columns(labelled: DataFrame, numeric: Sequence[str] = KEPT_NUMERIC,
             + [f"{c}_cat" for c in categorical if c not in dropped])
 
 
-def prepare(raw: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, FittedPreparation]:
-    """Raw flight rows -> (prepared labelled rows, fitted state)."""
-    labelled = labelled_flights(raw)
+def prepare(raw: DataFrame, by: Sequence[str] = (),
+            key: Sequence[str] = ROW_KEY) -> tuple[DataFrame, FittedPreparation]:
+    """Raw flight rows -> (prepared labelled rows, fitted state).  The columns ``key`` name a row."""
+    labelled = labelled_flights(raw, key)
     fitted = fit_preparation(labelled, by=by)
-    return fitted.transform(labelled), fitted
+    return fitted.transform(labelled, key), fitted

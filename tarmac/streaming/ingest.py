@@ -11,22 +11,18 @@ stopped job resumes.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.operators.deliveries import latest_per_key
+from tarmac.functions.numbers import number_rule
+from tarmac.operators.current_table import merge_into_table, stored
 from tarmac.operators.validation import date_checks
 from tarmac.plans.drop_folder import flight_lines, typed_drop_rows
 from tarmac.plans.layout import FLIGHT_COLUMNS, FLIGHT_IDENTITY, LABEL
 from tarmac.plans.prepare import labelled_flights
 from tarmac.sources.lines import bad_lines, header_table, name_matches
 
-log = logging.getLogger(__name__)
-
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType,
                    files_per_batch: int = 1) -> DataFrame:
@@ -60,11 +56,11 @@ def stream_labelled_rows(spark: SparkSession, landing: str, schema: StructType,
 
 # ---------------------------------------------------------------- monthly delay with late rows dropped
 
-def _event_date(df: DataFrame) -> DataFrame:
-    checks = date_checks("Year", "Month", "DayofMonth", "DayOfWeek")
-    real = checks[0].isNull()  # no 'bad_date' violation
-    d = F.make_date(F.when(real, F.col("Year")), F.when(real, F.col("Month")), F.when(real, F.col("DayofMonth")))
-    return df.withColumn("event_time", d.cast("timestamp")).where(F.col("event_time").isNotNull())
+def _dated(df: DataFrame) -> DataFrame:
+    """Rows with a real flight date, as ``flight_date``."""
+    real = date_checks("Year", "Month", "DayofMonth", "DayOfWeek")[0].isNull()  # no 'bad_date' violation
+    date = F.make_date(F.when(real, F.col("Year")), F.when(real, F.col("Month")), F.when(real, F.col("DayofMonth")))
+    return df.withColumn("flight_date", date).where(F.col("flight_date").isNotNull())
 
 
 def stream_monthly_delay(spark: SparkSession, landing: str, schema: StructType, out: str,
@@ -72,43 +68,31 @@ def stream_monthly_delay(spark: SparkSession, landing: str, schema: StructType,
     """Per-month counts and mean arrival delay, dropping rows whose flight date is
     more than ``allowed_lateness_days`` before the latest flight date of earlier files.
 
-    State is kept per flight day (the watermarked column) in the checkpoint; each
-    batch's updated days are written under their batch id and the final table
-    takes each day's latest state.  Returns (table, rows dropped as late)."""
-    from tarmac.functions.numbers import number_rule
-
-    rows = _event_date(landing_stream(spark, landing, schema))
+    A flight day is late as a whole, so each batch is one aggregate per day, with late
+    days marked.  It is kept under its batch id below ``out``, with the latest flight
+    date up to then; a batch replayed after a restart writes the same again.  Returns
+    (table, rows dropped as late since the stream first began)."""
+    out = out.rstrip("/")
     delay = number_rule(F.col(LABEL))
-    # Spark drops a row when its event time is at or below the watermark (latest
-    # event time of earlier batches minus the delay); dates are whole days, so a
-    # delay of one more day keeps exactly the rows within the allowed lateness.
-    daily = (rows.withWatermark("event_time", f"{allowed_lateness_days + 1} days")
-             .groupBy("event_time", "Year", "Month")
-             .agg(F.count(F.lit(1)).alias("n_flights"), F.count(delay).alias("n_labelled"),
-                  F.sum(delay.cast("long")).alias("sum_delay")))
 
     def write_batch(batch: DataFrame, batch_id: int):
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{out.rstrip('/')}/batch_id={batch_id}"))
-
-    # Filter late rows against the watermark of the batches before this one (not
-    # the one before that), as the single stateful operator here allows.
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        progress = run_to_end(daily.writeStream.outputMode("update").foreachBatch(write_batch)
-                              .option("checkpointLocation", checkpoint))
-    finally:
-        spark.conf.set(key, previous)
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                  for p in progress for op in p.get("stateOperators", []))
-    log.info("monthly delay stream: %d late rows dropped in this run", dropped)
-    state = spark.read.parquet(out)
-    latest = latest_per_key(state.select("event_time", "Year", "Month", "batch_id", "n_flights",
-                                         "n_labelled", "sum_delay"),
-                            ["event_time", "Year", "Month"], ["batch_id"])
-    monthly = latest.groupBy("Year", "Month").agg(
+        session = batch.sparkSession
+        before = session.read.parquet(f"{out}/latest/batch_id={batch_id - 1}").first()[0] if batch_id else None
+        latest = F.lit(before).cast("date")
+        late = F.col("flight_date") < F.date_sub(latest, allowed_lateness_days)
+        days = f"{out}/days/batch_id={batch_id}"
+        (_dated(batch).groupBy("flight_date", "Year", "Month")
+         .agg(F.count(F.lit(1)).alias("n_flights"), F.count(delay).alias("n_labelled"),
+              F.sum(delay.cast("long")).alias("sum_delay"))
+         .withColumn("late", F.coalesce(late, F.lit(False))).write.mode("overwrite").parquet(days))
+        (session.read.parquet(days).agg(F.greatest(F.max("flight_date"), latest).alias("latest"))
+         .write.mode("overwrite").parquet(f"{out}/latest/batch_id={batch_id}"))
+
+    run_to_end(landing_stream(spark, landing, schema).writeStream.foreachBatch(write_batch)
+               .option("checkpointLocation", checkpoint))
+    days = spark.read.parquet(f"{out}/days")
+    dropped = days.where("late").agg(F.coalesce(F.sum("n_flights"), F.lit(0))).first()[0]
+    monthly = days.where("not late").groupBy("Year", "Month").agg(
         F.sum("n_flights").cast("long").alias("n_flights"),
         F.sum("n_labelled").cast("long").alias("n_labelled"),
         F.try_divide(F.sum("sum_delay").cast("double"), F.sum("n_labelled").cast("double")).alias("mean_arr_delay"))
@@ -141,79 +125,19 @@ def stream_drop_folder(spark: SparkSession, landing: str, schema: StructType, ou
 PRECEDENCE = ["loaded_at", "src_file", "line_no"]
 
 
-def merge_into_current(batch: DataFrame, table: str, staging: str, key=tuple(FLIGHT_IDENTITY),
-                       precedence=tuple(PRECEDENCE), partitions=("Year", "Month")) -> None:
-    """Upsert ``batch`` into the Parquet table at ``table`` by ``key``.
-
-    The batch is first reduced to one row per key (the row greatest in
-    ``precedence``).  Only partitions holding a key the batch repeats are
-    rewritten -- read, merged and replaced through a staging folder, so no
-    partition is read and overwritten by the same job; rows of new keys are
-    appended.  A delivery of new flights therefore costs its own size, and only
-    revisions rewrite the months they revise.  Replaying a batch finds all its
-    keys present and rewrites those partitions to one row per key, so the table
-    ends the same."""
-    spark = batch.sparkSession
-    schema = batch.schema
-    incoming = latest_per_key(batch, list(key), list(precedence)).persist()
-    try:
-        _merge(spark, incoming, table, staging, schema, key, precedence, partitions)
-    finally:
-        incoming.unpersist()
-
-
-def _merge(spark, incoming, table, staging, schema, key, precedence, partitions):
-    names = schema.names
-    try:
-        current = spark.read.schema(schema).parquet(table)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        incoming.write.mode("append").partitionBy(*partitions).parquet(table)  # the first file creates the table
-        return
-    # The partitions a delivery file touches: a handful of months, so a literal
-    # filter on them prunes the read to those partition folders.
-    touched = incoming.select(*partitions).distinct().collect()
-    current = current.where(_partition_filter(touched, partitions)).select(*names)
-    keys = list(partitions) + [k for k in key if k not in partitions]
-    b = incoming.select(*[F.col(k).alias(f"_b_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(b[f"_b_{k}"])
-        cond = c if cond is None else cond & c
-    repeated = current.join(b, cond, "left_semi").select(*partitions).distinct().collect()
-    if repeated:
-        rewrite = _partition_filter(repeated, partitions)
-        merged = latest_per_key(current.where(rewrite).unionByName(incoming.where(rewrite)),
-                                list(key), list(precedence))
-        merged.write.mode("overwrite").partitionBy(*partitions).parquet(staging)
-        (spark.read.parquet(staging).select(*names).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table))
-        incoming = incoming.where(~rewrite)
-    incoming.write.mode("append").partitionBy(*partitions).parquet(table)
-
-
-def _partition_filter(values, partitions):
-    keep = F.lit(False)
-    for row in values:
-        match = F.lit(True)
-        for p in partitions:
-            match = match & F.col(p).eqNullSafe(F.lit(row[p]))
-        keep = keep | match
-    return keep
-
-
 def merge_stream(spark: SparkSession, landing: str, schema: StructType, table: str, staging: str,
                  checkpoint: str, key=tuple(FLIGHT_IDENTITY), precedence=tuple(PRECEDENCE),
                  partitions=("Year", "Month")) -> DataFrame:
-    """Merge each landed file into the table at ``table`` as it arrives; returns the table."""
+    """Merge each landed file into the table at ``table`` as it arrives; returns the table.
+
+    A file that is merged again after a restart changes nothing, and a merge stopped
+    half-way is finished first."""
     def write_batch(batch: DataFrame, batch_id: int):
-        merge_into_current(batch, table, f"{staging.rstrip('/')}/batch_id={batch_id}", key,
-                           precedence, partitions)
+        merge_into_table(batch, table, staging, key, precedence, partitions)
 
     run_to_end(landing_stream(spark, landing, schema).writeStream.foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint))
-    return spark.read.schema(schema).parquet(table).select(*schema.names)
+    return stored(spark, table, schema)
 
 
 def stream_revised_upsert(spark: SparkSession, landing: str, schema: StructType, table: str,

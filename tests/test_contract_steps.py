@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import number_rule
 from tarmac.plans import encodings, ingest, modeling, preparation, profiling
+from tarmac.plans.layout import FLIGHT_COLUMNS
 from tarmac.sources.tables import read_table, table_path
 
 
@@ -28,6 +29,22 @@ def test_file_without_any_value_takes_the_overall_mean(spark, small, scratch):
     assert own.select("TaxiOut").distinct().count() == 1
 
 
+def test_compressed_csv_files_become_training_sets(spark, small, scratch):
+    flights = read_table(spark, small, "ontime_records").select("src_file", *FLIGHT_COLUMNS).toPandas()
+    files = list(flights.groupby("src_file"))[:3]
+    for n, (name, rows) in enumerate(files):
+        rows = rows.drop(columns="src_file").astype(object)
+        if n == 0:
+            rows["TaxiOut"] = "NA"
+        rows.to_csv(f"{scratch}/{name}", index=False)
+    out = ingest.ingest_csv_folder(spark, scratch)
+    assert out.select("src_file").distinct().count() == 3
+    assert out.count() == out.dropna().count() > 0
+    sets = modeling.training_sets(out, key=ingest.CSV_ROW_KEY)
+    assert sets.train.count() + sets.test.count() == out.count()
+    sets.release()
+
+
 def test_jobs_follow_a_sparse_drop(spark, small, scratch):
     folder = copy_with(spark, small, scratch, lambda df: df.withColumn("TaxiOut", F.when(F.col("line_no") % 10 == 0, F.col("TaxiOut")).otherwise("NA")))
     assert {len(r.features) for r in encodings.assemble_features(spark, folder).limit(20).collect()} == {12}

@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import current_table
 from tarmac.streaming import ingest as streams
 
 
@@ -51,6 +53,33 @@ def test_upsert_stream_resumes_without_repeats(spark, scratch):
     assert run().count() == 6
 
 
+def test_stopped_merge_loses_nothing(spark, scratch, monkeypatch):
+    df = _rows(spark)
+    old, revised = df.where("src_file < 'c'"), df.where("src_file > 'c' and line_no = 2")
+    place = (f"{scratch}/table", f"{scratch}/staging", ["Year", "Month", "DayofMonth"], streams.PRECEDENCE, ["Year", "Month"])
+    current_table.merge_into_table(old, *place)
+    whole = current_table.replace_partitions
+
+    def stop_early(rows, table, partitions):
+        whole(rows.limit(1), table, partitions)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(current_table, "replace_partitions", stop_early)
+    with pytest.raises(RuntimeError, match="stopped"):
+        current_table.merge_into_table(revised, *place)
+    assert spark.read.parquet(place[0]).count() == 4
+    monkeypatch.setattr(current_table, "replace_partitions", whole)
+    for _ in range(2):
+        got = current_table.merge_into_table(revised, *place).collect()
+        assert len(got) == 6 and sum(r.src_file.startswith("c") for r in got) == 1
+
+
+def test_merging_the_same_files_again_writes_nothing(spark, scratch):
+    place = (f"{scratch}/table", f"{scratch}/staging", ["Year", "Month", "DayofMonth"], streams.PRECEDENCE, ["Year", "Month"])
+    files = [sorted(current_table.merge_into_table(_rows(spark), *place).inputFiles()) for _ in range(2)]
+    assert files[0] == files[1]
+
+
 def test_labelled_stream_equals_batch(spark, scratch):
     from tarmac.plans.prepare import labelled_flights
     df = _rows(spark)
