@@ -143,15 +143,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            own = batch.column(1)
+            data, offsets = text_bytes(batch.column(1))
+            own = batch.column(2)
             rows = own.flatten()
             text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
             first, last, at = (rows.field(n).to_numpy() + offsets[text] for n in numbers[2:])
             cut = lambda a, b: pa.array([data[x:y].tobytes() for x, y in zip(a, b)], pa.binary())
             yield pa.record_batch([*(rows.field(n) for n in numbers), cut(first, at), cut(at, last + length)], names=[*numbers, "before", "after"])
 
-    fetched = (long.join(wanted, "key").select("text", "own").mapInArrow(fetch, ", ".join(f"{n} long" for n in numbers) + ", before binary, after binary")
+    # The same columns as in the last join, so that Spark shuffles the texts once for both.
+    fetched = (texts.join(wanted, "key").select("doc_id", "text", "own").mapInArrow(fetch, ", ".join(f"{n} long" for n in numbers) + ", before binary, after binary")
                .dropDuplicates(["anchor", "stretch"]))
     partly = fetched.groupBy("anchor").applyInArrow(_match(length), "anchor long, stretch long, far long, near long")
     whole = filed.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("key", "first", F.col("last") + length)
