@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.suffix_sort import deep_shallow_sort
@@ -132,11 +132,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
                 found = stretches(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], length, gram)
                 yield pa.record_batch([pa.array(keys[i:j][found["text"]]), *(pa.array(found[n]) for n in numbers)], names=["key", *numbers])
 
-    path = scratch_path(spark, "anchors")
-    again = F.count("*").over(Window.partitionBy("anchor")) > 1  # most anchors stand alone and need no partner
-    (long.mapInArrow(anchors, "key long, " + ", ".join(f"{n} long" for n in numbers))
-     .withColumn("again", again).where("again").drop("again").write.parquet(path))
-    filed = spark.read.parquet(path)
+    every, repeated = scratch_path(spark, "anchors"), scratch_path(spark, "repeated-anchors")
+    long.mapInArrow(anchors, "key long, " + ", ".join(f"{n} long" for n in numbers)).write.parquet(every)
+    found = spark.read.parquet(every)
+    # Most anchors stand alone and need no partner.  Counting combines before it shuffles, and Spark can
+    # split a frequent anchor among tasks in this join.
+    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    found.join(again, "anchor", "left_semi").write.parquet(repeated)
+    filed = spark.read.parquet(repeated)
     kinds = filed.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "at")).alias("one"))
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     wanted = kinds.join(mixed, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "stretch", "one.first", "one.last", "one.at")).alias("own"))
