@@ -1,10 +1,12 @@
-"""Quality rules for documents, enforced host by host.
+"""Quality rules for documents, as strict as their host is bad.
 
 Two rules hold everywhere: a document of fewer than 20 words fails, and so does one of which more
 than 30 % of the words stand in repeated eight-word runs.  Two more, on symbols and on repeated
-lines, are only signs of trouble: a table or a poem breaks them too.  These are enforced on the hosts
-where they are commonly broken.  A host's rate of failure is shrunk towards that of all hosts by a
-beta prior fitted to them, so a few bad documents do not condemn a small host.
+lines, are only signs of trouble: a table or a poem breaks them too.  How far a document may go there
+depends on how many of its host's documents break any of the rules: on a flawless host twice as far
+as the rule says, as far where half of them do, and less where most do.  A host's rates of failure
+are shrunk towards those of all hosts by a beta prior fitted to them, so a few bad documents do not
+condemn a small host.
 
 Everything is built from Spark's own column functions.
 """
@@ -21,8 +23,12 @@ SPACES = " \t\n\x0b\f\r"
 RUN = 8
 #: Signs of trouble: the column counted, the column it is measured by, and the most of it that is fine.
 SIGNS = {"symbols": ("n_symbols", "n_words", 0.1), "lines": ("n_dup_lines", "n_lines", 0.3)}
-#: Share of a host's documents with a sign of trouble from which on the sign counts there.
-HOST_LIMIT = 0.3
+#: How many times the most that is fine a document of a flawless host may have.
+LENIENCE = 2.0
+
+
+def _base_failed() -> Column:
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
 def _covered(positions: Column) -> Column:
@@ -60,35 +66,38 @@ def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def host_rates(counts: DataFrame, host: str) -> DataFrame:
-    """Per host and sign of trouble, the shrunk share of documents that show it.
+    """Per host, the shrunk shares of documents that fail the rules for all (``base_rate``) and that show each sign of trouble.
 
     The beta prior has the mean and variance of the hosts' own rates; where these do not vary, every
     host gets the mean."""
-    shown = {name: F.avg((F.col(part) > most * F.col(whole)).cast("double")) for name, (part, whole, most) in SIGNS.items()}
+    broken = {"base": _base_failed(), **{name: F.col(part) > most * F.col(whole) for name, (part, whole, most) in SIGNS.items()}}
+    shown = {name: F.avg(failed.cast("double")) for name, failed in broken.items()}
     hosts = counts.groupBy(host).agg(F.count("*").alias("docs"), *(rate.alias(name) for name, rate in shown.items()))
-    prior = hosts.agg(*(x for name in SIGNS for x in (F.avg(name).alias(f"{name}_mean"), F.var_samp(name).alias(f"{name}_var")))).first()
+    prior = hosts.agg(*(x for name in shown for x in (F.avg(name).alias(f"{name}_mean"), F.var_samp(name).alias(f"{name}_var")))).first()
     rates = []
-    for name in SIGNS:
+    for name in shown:
         mean, var = prior[f"{name}_mean"] or 0.0, prior[f"{name}_var"] or 0.0
         weight = max(0.0, mean * (1 - mean) / var - 1) if var else None  # documents that the prior counts for
         rates.append((F.lit(mean) if weight is None else (F.col(name) * F.col("docs") + mean * weight) / (F.col("docs") + weight)).alias(f"{name}_rate"))
     return hosts.select(F.col(host).alias("_host"), *rates)
 
 
-def judged(docs: DataFrame, host: str = "source", limit: float = HOST_LIMIT) -> DataFrame:
+def judged(docs: DataFrame, host: str = "source", lenience: float = LENIENCE) -> DataFrame:
     """Counts and verdict for every row of ``docs`` (``doc_id``, ``text`` and the ``host`` column).
 
-    ``base_failed`` is what the rules for all say; ``kept`` is false then, and where a document shows
-    a sign of trouble that ``limit`` of its host's documents show.  A null or blank text has no words
+    ``base_failed`` is what the rules for all say; ``kept`` is false then, and where a document has more
+    of a sign of trouble than is fine, times ``lenience``, times the share of its host's documents that
+    break no rule.  A null or blank text has no words
     and fails.  Rows without a host form one host.  Repeated rows are judged alike and all count."""
     path = scratch_path(docs.sparkSession, "quality")
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).alias("_site"), "text")
     text_counts(named, ["doc_id", "_site"]).write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    trouble = F.lit(False)
-    for name, (part, whole, most) in SIGNS.items():
-        trouble |= (F.col(part) > most * F.col(whole)) & (F.col(f"{name}_rate") >= limit)
+    failed, trouble, allowed = _base_failed(), F.lit(False), F.lit(lenience)
+    for name in ("base", *SIGNS):
+        allowed *= 1 - F.col(f"{name}_rate")
+    for part, whole, most in SIGNS.values():
+        trouble |= F.col(part) > most * allowed * F.col(whole)
     return counts.join(host_rates(counts, "_site"), F.col("_site").eqNullSafe(F.col("_host")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~trouble).alias("kept"))

@@ -39,5 +39,16 @@ def test_hosts(spark):
     assert rates["good"] < 0.1 < rates[None] < 0.9 < rates["bad"]
 
 
+def test_own_breach_and_host_weigh_together(spark):
+    signs = lambda k, n: prose(k, 100 - n) + " *" * n
+    fine = [prose(k, 100) for k in range(40)]
+    good = documents(spark, [*fine, signs(50, 12), signs(51, 60)], source="good")
+    bad = documents(spark, [*["too short"] * 40, prose(60, 100), signs(61, 12)], source="bad")
+    kept = {r.n_symbols: r.kept for r in judged(good).collect()}
+    assert kept == {0: True, 12: True, 60: False}, "far beyond the rule fails on any host"
+    both = judged(good.union(bad)).where("n_words = 100 and n_symbols = 12").collect()
+    assert sorted(r.kept for r in both) == [False, True], "a slight breach fails where most documents break other rules"
+
+
 def test_empty_table(spark):
     assert judged(documents(spark, [])).count() == 0
