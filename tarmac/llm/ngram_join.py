@@ -107,7 +107,7 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     row, at, on_left = row[keep], column[at[keep]], on_left[keep]
     order = np.argsort(at, kind="stable")
     row, at, on_left = row[order], at[order], on_left[order]
-    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    total = np.zeros((len(left), len(right)))  # a pair exactly at the threshold needs double precision
     for first in range(0, int(both.sum()), 2048):
         i, j = np.searchsorted(at, (first, first + 2048))
         width = min(2048, int(both.sum()) - first)

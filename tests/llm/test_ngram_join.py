@@ -38,6 +38,14 @@ def test_equals_brute_force(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in found} == brute_force(texts)
 
 
+def test_pairs_exactly_at_the_threshold(spark):
+    texts = []
+    for k, (shared, every) in enumerate([(4, 5), (12, 15), (24, 30), (28, 35), (84, 105)]):
+        words = [f"w{k}x{i}" for i in range(every + 4)]
+        texts += [" ".join(words), " ".join(words[:shared + 4])]
+    assert [r.n_links for r in similar_texts(documents(spark, texts)).collect()] == [1] * len(texts)
+
+
 def test_repeated_and_null_ids(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f", "x y z"])
     docs = docs.union(docs).withColumn("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id"))).withColumn("set_id", F.lit("own"))
