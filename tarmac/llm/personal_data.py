@@ -209,21 +209,23 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> Weights | None:
 
 def find_spans(column: pa.Array, weights: Weights | None) -> Iterator[tuple[Spans, Spans]]:
     """Per text, what the rules find and what the random field adds: runs of neighbours that surely
-    have the same kind and touch nothing found by the rules."""
+    have the same kind, without the words that the rules have found."""
     for rules, field in scan(column):
         added: list[Spans] = [[] for _ in rules]
         if weights is not None and len(field.text):
             chance = marginals(field, weights)
             kind = np.where(chance.max(axis=1) >= SURE, chance.argmax(axis=1), 0)
+            edge = np.searchsorted(field.text, np.arange(len(rules) + 1))
+            for own, a, b in zip(rules, edge[:-1], edge[1:]):
+                for _, start, end in own:
+                    kind[a + np.searchsorted(field.end[a:b], start, side="right"):a + np.searchsorted(field.start[a:b], end)] = 0
             joined = np.zeros(len(kind) + 1, dtype=bool)
             joined[field.beside[:, 1]] = kind[field.beside[:, 0]] == kind[field.beside[:, 1]]
             for k in np.flatnonzero((kind > 0) & ~joined[:-1]).tolist():
                 last = k
                 while joined[last + 1]:
                     last += 1
-                t, start, end = int(field.text[k]), int(field.start[k]), int(field.end[last])
-                if not any(a < end and start < b for _, a, b in rules[t]):
-                    added[t].append((int(kind[k]) - 1, start, end))
+                added[field.text[k]].append((int(kind[k]) - 1, int(field.start[k]), int(field.end[last])))
         yield from zip(rules, added)
 
 

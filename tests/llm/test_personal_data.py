@@ -45,6 +45,8 @@ def test_numbers_found_again(spark):
     assert found[0].spans.startswith("phone:5:22") and found[0].n_phone == 1
     assert found[0].spans == "phone:5:22,phone:37:45", found[0].spans
     assert not any(found[i].spans for i in range(1, len(held)))
+    lists = documents(spark, ["call +1 (999) 555-7777, 555-7777 please", "call 555-7777, +1 (999) 555-7777 please"])
+    assert [r.spans for r in personal_data(lists, weights).orderBy("doc_id").collect()] == ["phone:5:22,phone:24:32", "phone:5:13,phone:15:32"]
 
 
 def test_sample_table(spark, data_root):
