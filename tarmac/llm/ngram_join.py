@@ -40,12 +40,14 @@ RECALL = 0.998
 BLOCK = 2000
 
 
-def runs_needed(similarity: float, depth: int, recall: float) -> int:
-    """Runs after which a pair of sets at the threshold has met in some leaf with chance ``recall``."""
-    offspring = 2 / (1 + similarity)  # shared part of either set, over the share of tokens not picked
+def runs_needed(depth: int, recall: float) -> int:
+    """Runs after which a pair of sets at the threshold has met in some leaf with chance ``recall``.
+
+    A node picks one token that both sets have, on average, where one set contains the other; more
+    where they are of like size."""
     meets = 1.0
     for _ in range(depth):
-        meets = 1 - math.exp(-offspring * meets)
+        meets = 1 - math.exp(-meets)
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
@@ -81,7 +83,7 @@ def chosen_paths(tokens: np.ndarray, seeds: np.ndarray, depth: int, similarity:
 
 def signatures(docs: DataFrame, similarity: float, depth: int, recall: float) -> DataFrame:
     """``doc_id``, ``set_id`` (null without words) and ``leaves`` of every row."""
-    seeds = mix(np.arange(1, runs_needed(similarity, depth, recall) + 1, dtype=np.uint64))
+    seeds = mix(np.arange(1, runs_needed(depth, recall) + 1, dtype=np.uint64))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tarmac.llm.ngram_join import similar_texts
+from tarmac.llm.ngram_join import DEPTH, RECALL, SIMILARITY, chosen_paths, runs_needed, similar_texts
+from tarmac.llm.text import mix
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -46,6 +48,17 @@ def test_pairs_exactly_at_the_threshold(spark):
     assert [r.n_links for r in similar_texts(documents(spark, texts)).collect()] == [1] * len(texts)
 
 
+def test_recall_where_one_text_contains_the_other():
+    random, pairs = np.random.default_rng(1), 6000
+    seeds = mix(np.arange(1, runs_needed(DEPTH, RECALL) + 1, dtype=np.uint64))
+    missed = 0
+    for _ in range(pairs):
+        tokens = random.integers(0, 2**63, 100, dtype=np.uint64)
+        whole, part = (set(chosen_paths(x, seeds, DEPTH, SIMILARITY).tolist()) for x in (tokens, tokens[:80]))
+        missed += not whole & part
+    assert missed < 2 * (1 - RECALL) * pairs
+
+
 def test_repeated_and_null_ids(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f", "x y z"])
     docs = docs.union(docs).withColumn("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id"))).withColumn("set_id", F.lit("own"))
