@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.numbers import number_rule
+from tarmac.operators.inference import cast_inferred, column_levels, merged_levels, type_name
 from tarmac.plans.layout import FLIGHT_COLUMNS, INTEGER_COLUMNS
+from tarmac.plans.prepare import prepare
+from tarmac.plans.sqltext import _DECIMAL, prepared_ctes
 from tarmac.sources.files import NoMatchingFiles, write_parquet
 from tarmac.sources.lines import (bad_lines, delimiter_counts, header_table, headers, name_matches,
                                   parse_by_header)
-from tarmac.sources.storage import scratch_path
+from tarmac.sources.storage import freeze, scratch_path
 from tarmac.sources.tables import read_table
 
 LINES = "ontime_lines"
@@ -118,20 +121,24 @@ def typed_drop_rows(parsed: DataFrame) -> DataFrame:
         number_rule(F.col(c)).alias(c) if c in INTEGER_COLUMNS else F.col(c) for c in FLIGHT_COLUMNS])
 
 
-def ingest_drop_folder(spark: SparkSession, folder: str, out: str | None = None,
-                       quarantine: str | None = None) -> DataFrame:
-    """Parse the matching drop-folder files by header, quarantine bad lines and
-    write typed flight rows as Parquet; returns the written rows."""
+def good_rows(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """The good data lines of the matching drop-folder files as text columns; bad lines go to ``quarantine``."""
     lines = matching_lines(drop_lines(spark, folder))
     header_rows = header_table(lines, FLIGHT_COLUMNS)
     bad_lines(lines, FLIGHT_COLUMNS, header_rows).write.mode("overwrite").parquet(
         quarantine or scratch_path(spark, "drop-quarantine"))
-    rows = typed_drop_rows(flight_lines(lines, keep_ragged=False, header_rows=header_rows))
+    return flight_lines(lines, keep_ragged=False, header_rows=header_rows).drop("n_fields")
+
+
+def ingest_drop_folder(spark: SparkSession, folder: str, out: str | None = None,
+                       quarantine: str | None = None) -> DataFrame:
+    """Parse the matching drop-folder files by header, quarantine bad lines and
+    write typed flight rows as Parquet; returns the written rows."""
+    rows = typed_drop_rows(good_rows(spark, folder, quarantine))
     return write_parquet(rows, out or scratch_path(spark, "drop-rows"))
 
 
 def _num_sql(expr: str) -> str:
-    from tarmac.plans.sqltext import _DECIMAL
     t = f"trim({expr})"
     dd = f"TRY_CAST({t} AS DOUBLE)"
     return (f"(CASE WHEN {expr} IS NULL OR {expr} = 'NA' OR NOT regexp_full_match({t}, '{_DECIMAL}') THEN NULL "
@@ -142,3 +149,49 @@ INGEST_DROP_FOLDER_SQL = f"""
 WITH p AS ({PARSE_FLIGHT_LINES_SQL.replace('FROM d JOIN good g USING (src_file)', 'FROM d JOIN good g USING (src_file) WHERE len(d.f) = 29 AND ' + _MATCH_SQL.replace('src_file', 'd.src_file'))})
 SELECT src_file, line_no, {", ".join(_num_sql(f'"{c}"') + f' AS "{c}"' if c in INTEGER_COLUMNS else f'"{c}"' for c in FLIGHT_COLUMNS)}
 FROM p"""
+
+
+def prepare_drop_folder(spark: SparkSession, folder: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """The drop folder's flights as the gap-free, all-numeric modelling table, each file prepared with its own
+    statistics; bad lines are quarantined and the table is written as Parquet, replacing earlier output."""
+    prepared, _ = prepare(good_rows(spark, folder, quarantine), by=("src_file",))
+    return write_parquet(prepared, out or scratch_path(spark, "drop-prepared"))
+
+
+GOOD_ROWS_SQL = INGEST_DROP_FOLDER_SQL[INGEST_DROP_FOLDER_SQL.index("(") + 1:INGEST_DROP_FOLDER_SQL.rindex(")\nSELECT")]
+
+PREPARE_DROP_FOLDER_SQL = f"WITH {prepared_ctes(f'({GOOD_ROWS_SQL})', per_file=True)}\nSELECT * FROM prepared"
+
+
+def csv_scan(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Read the drop folder's files with inferred types and report them, per file and column.
+
+    ``file_type`` fits the file's values and ``folder_type`` those of all files, where an ``NA`` makes a column text;
+    ``value_type`` fits all values but ``NA``.  The rows of all files are written to ``out``, typed by ``value_type``."""
+    rows = freeze(good_rows(spark, folder))
+    per_file = freeze(column_levels(rows, FLIGHT_COLUMNS, by=["src_file"]))
+    overall = merged_levels(per_file).select("column_name", type_name(F.col("level")).alias("folder_type"),
+                                             type_name(F.col("value_level")).alias("value_type")).collect()
+    value_types = {r.column_name: r.value_type for r in overall}
+    write_parquet(cast_inferred(rows, value_types), out or scratch_path(spark, "drop-typed"))
+    if not overall:
+        return per_file.selectExpr("src_file", "column_name", "'' as file_type", "'' as folder_type", "'' as value_type")
+    # One row per column, so small whatever the folder holds.
+    types = F.broadcast(spark.createDataFrame(overall))
+    return per_file.join(types, "column_name").select(
+        "src_file", "column_name", type_name(F.col("level")).alias("file_type"), "folder_type", "value_type")
+
+
+def _type_sql(value: str) -> str:
+    fits = [f"regexp_full_match(trim({value}), '[+-]?[0-9]+') AND TRY_CAST(trim({value}) AS {t}) IS NOT NULL" for t in ("INTEGER", "BIGINT")]
+    fits.append(f"regexp_full_match(trim({value}), '{_DECIMAL}') AND coalesce(isfinite(TRY_CAST(trim({value}) AS DOUBLE)), false)")
+    tests = " ".join(f"WHEN bool_and({fit}) FILTER ({value} IS NOT NULL) THEN '{t}'" for fit, t in zip(fits, ["int", "bigint", "double"]))
+    return f"CASE {tests} ELSE 'string' END"
+
+
+CSV_SCAN_SQL = f"""
+WITH good AS ({GOOD_ROWS_SQL}),
+v AS ({" UNION ALL ".join(f"SELECT src_file, '{c}' AS column_name, {c} AS v, nullif({c}, 'NA') AS k FROM good" for c in FLIGHT_COLUMNS)}),
+files AS (SELECT src_file, column_name, {_type_sql('v')} AS file_type FROM v GROUP BY 1, 2),
+folder AS (SELECT column_name, {_type_sql('v')} AS folder_type, {_type_sql('k')} AS value_type FROM v GROUP BY 1)
+SELECT * FROM files JOIN folder USING (column_name)"""
