@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,23 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: Sequence[str],
                  precedence: Sequence[str]) -> DataFrame:
     """Upsert ``incoming`` into ``current`` by ``key``; the later row wins."""
     return latest_per_key(current.unionByName(incoming), key, precedence)
+
+
+def version_changes(df: DataFrame, key: Sequence[str], file: str, landed: str, line: str, compare: Sequence[str]) -> DataFrame:
+    """Every value that a later file changes in a row already delivered under the same ``key`` (nulls equal).
+
+    A key's versions are the files that hold it, in order of ``landed`` and ``file``; of several rows in one file only
+    that with the greatest ``line`` counts.  Each version is compared with the one before, as text and exactly.
+    Returns ``file``, ``line`` (of the newer version), ``column_name``, ``old_file``, ``old_value``, ``new_value``.
+
+    Rows are reduced to one per key and file before they meet, so a key has as many as there are files at most."""
+    values = F.array(*[F.col(c).cast("string") for c in compare])
+    versions = df.groupBy(*key, file).agg(F.max(F.struct(F.col(line), F.col(landed), values.alias("values"))).alias("_v"))
+    earlier = Window.partitionBy(*key).orderBy(f"_v.{landed}", file)
+    pairs = versions.select(file, "_v", F.lag(F.struct(F.col(file).alias("file"), "_v.values")).over(earlier).alias("_old"))
+    both = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_old.values")[i].alias("old_value"), F.col("_v.values")[i].alias("new_value"))
+                     for i, c in enumerate(compare)])
+    changed = F.filter(both, lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    return (pairs.where(F.col("_old").isNotNull())
+            .select(file, F.col(f"_v.{line}").alias(line), F.col("_old.file").alias("old_file"), F.explode(changed).alias("_c"))
+            .select(file, line, "_c.column_name", "old_file", "_c.old_value", "_c.new_value"))

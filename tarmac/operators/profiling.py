@@ -10,6 +10,7 @@ are all derived from that one frequency table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -225,3 +226,27 @@ def table_overview(df: DataFrame) -> DataFrame:
     rows = [(i, f.name, f.dataType.simpleString(), n_rows, len(fields)) for i, f in enumerate(fields)]
     return _long(df.sparkSession, rows,
                  "position int, column_name string, type_name string, n_rows long, n_columns int")
+
+
+def share_outliers(counts: DataFrame, part: str, whole: str, by: Sequence[str], factor: float = 2) -> DataFrame:
+    """Rows of ``counts`` whose share ``part / whole`` is more than ``factor`` times the median share of their
+    ``by`` group, or less than the median divided by ``factor``; adds ``share`` and ``median_share``.
+
+    Each row counts once, whatever its ``whole`` (which must be positive), and an even group's median is the mean of
+    its middle two.  Shares are compared as exact fractions, so one that stands exactly at a limit is no outlier."""
+    times = Fraction(str(factor))
+    group = Window.partitionBy(*by)
+    ranked = (counts.withColumn("share", F.col(part) / F.col(whole))
+              .withColumn("_k", F.row_number().over(group.orderBy("share"))).withColumn("_n", F.count(F.lit(1)).over(group)))
+    middle = F.struct(F.col(part).alias("part"), F.col(whole).alias("whole"))
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    medians = ranked.groupBy(*by).agg(F.max(F.when(F.col("_k") == low, middle)).alias("_lo"), F.max(F.when(F.col("_k") == high, middle)).alias("_hi"))
+    # Both sides of each comparison, multiplied by all denominators; 12 digits each leave room for the product of three.
+    exact = lambda c: F.col(c).cast("decimal(12,0)")
+    own = exact(part) * exact("_lo.whole") * exact("_hi.whole")
+    median = exact(whole) * (exact("_lo.part") * exact("_hi.whole") + exact("_hi.part") * exact("_lo.whole"))
+    above = own.cast("decimal(38,0)") * F.lit(2 * times.denominator) > median.cast("decimal(38,0)") * F.lit(times.numerator)
+    below = own.cast("decimal(38,0)") * F.lit(2 * times.numerator) < median.cast("decimal(38,0)") * F.lit(times.denominator)
+    mean = (F.col("_lo.part") / F.col("_lo.whole") + F.col("_hi.part") / F.col("_hi.whole")) / 2
+    return (ranked.drop("_k", "_n").join(medians, list(by)).where(above | below)
+            .withColumn("median_share", mean).drop("_lo", "_hi"))

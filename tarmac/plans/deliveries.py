@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.current_table import merge_into_table
-from tarmac.operators.deliveries import collapse_copies
+from tarmac.operators.deliveries import collapse_copies, version_changes
 from tarmac.operators.validation import check_rows, date_checks, flag_checks, integer_text_checks
 from tarmac.plans.layout import FLIGHT_COLUMNS, FLIGHT_IDENTITY, INTEGER_TEXT_COLUMNS, ROW_KEY
 from tarmac.sources.storage import scratch_path
@@ -102,3 +102,24 @@ REPEATED_LINE_SHARE_SQL = f"""
 WITH d AS ({DEDUPE_REPEATED_LINES_SQL})
 SELECT src_file, CAST(sum(n_copies) AS BIGINT) AS n_rows, count(*) AS n_distinct_lines,
        CAST(sum(n_copies) - count(*) AS DOUBLE) / CAST(sum(n_copies) AS DOUBLE) AS repeated_share FROM d GROUP BY 1"""
+
+
+_REVISED_COLUMNS = [c for c in FLIGHT_COLUMNS if c not in FLIGHT_IDENTITY]
+
+
+def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that a later delivery file changes in a flight already delivered.
+
+    Applied in order to a flight's first version, its changes give its row in ``apply_revised_deliveries``."""
+    return version_changes(read_table(spark, folder, RECORDS), FLIGHT_IDENTITY, "src_file", "loaded_at", "line_no", _REVISED_COLUMNS)
+
+
+_KEY_SQL = ", ".join(f'"{c}"' for c in FLIGHT_IDENTITY)
+
+REVISION_CHANGES_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL}, src_file ORDER BY line_no DESC) AS r FROM ontime_records),
+p AS (SELECT *, lag(src_file) OVER w AS old_file, {", ".join(f'CAST(lag("{c}") OVER w AS VARCHAR) AS "_{c}"' for c in _REVISED_COLUMNS)}
+      FROM v WHERE r = 1 WINDOW w AS (PARTITION BY {_KEY_SQL} ORDER BY loaded_at, src_file))
+""" + " UNION ALL ".join(
+    f"""SELECT src_file, line_no, '{c}' AS column_name, old_file, "_{c}" AS old_value, CAST("{c}" AS VARCHAR) AS new_value
+        FROM p WHERE old_file IS NOT NULL AND "_{c}" IS DISTINCT FROM CAST("{c}" AS VARCHAR)""" for c in _REVISED_COLUMNS)

@@ -88,6 +88,24 @@ PER_FILE_NULL_PROFILE_SQL = " UNION ALL ".join(
     for c in FLIGHT_COLUMNS)
 
 
+def file_completeness_outliers(spark: SparkSession, folder: str, factor: float = 2) -> DataFrame:
+    """Files and columns whose share of missing values is over ``factor`` times that of the median file, or below it divided by ``factor``."""
+    counts = per_file_null_profile(spark, folder)
+    return profiling.share_outliers(counts, "null_count", "n_rows", ["column_name"], factor).select(
+        "src_file", "column_name", F.col("share").alias("missing_share"), "median_share")
+
+
+# Shares are compared as whole numbers: x/y > 2 * (a/b + c/d) / 2 where x*b*d > y * (a*d + c*b).
+FILE_COMPLETENESS_OUTLIERS_SQL = f"""
+WITH p AS (SELECT *, null_count / n_rows AS share FROM ({PER_FILE_NULL_PROFILE_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY share) AS k, count(*) OVER (PARTITION BY column_name) AS n FROM p),
+m AS (SELECT column_name, median(share) AS median_share,
+             max(null_count) FILTER (k = (n + 1) // 2) AS a, max(n_rows) FILTER (k = (n + 1) // 2) AS b,
+             max(null_count) FILTER (k = n // 2 + 1) AS c, max(n_rows) FILTER (k = n // 2 + 1) AS d FROM r GROUP BY 1)
+SELECT src_file, column_name, share AS missing_share, median_share FROM p JOIN m USING (column_name)
+WHERE null_count * b * d > n_rows * (a * d + c * b) OR 4 * null_count * b * d < n_rows * (a * d + c * b)"""
+
+
 # ---------------------------------------------------------------- values
 
 def value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
