@@ -38,6 +38,24 @@ def frequency_dictionary(df: DataFrame, columns: Sequence[str], by: Sequence[str
     return ranked.select(*by, "column_name", "value", "n_rows", "rank")
 
 
+def frequency_ranks_so_far(df: DataFrame, columns: Sequence[str], period: str, periods: Sequence[int], top: int,
+                           fill: str) -> DataFrame:
+    """``frequency_dictionary`` as it stood at the start of each of ``periods``, its ``top`` values only.
+
+    Returns ``period, column_name, value, n_rows, rank``, counting the rows of all earlier periods; null counts as
+    ``fill``.  Each value's count is carried from one of its periods to the next, so rows are counted once."""
+    text = df.select(period, *[F.coalesce(F.col(c).cast("string"), F.lit(fill)).alias(c) for c in columns])
+    counts = text.unpivot([period], list(columns), "column_name", "value").groupBy(period, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    in_time = Window.partitionBy("column_name", "value").orderBy(period)
+    held = counts.select("column_name", "value", F.sum("n").over(in_time).alias("n_rows"), F.col(period).alias("_from"),
+                         F.lead(period).over(in_time).alias("_to"))
+    starts = F.filter(F.array(*[F.lit(p) for p in periods]),
+                      lambda p: (p > F.col("_from")) & (F.col("_to").isNull() | (p <= F.col("_to"))))
+    so_far = held.select("column_name", "value", "n_rows", F.explode(starts).alias(period))
+    ranking = Window.partitionBy(period, "column_name").orderBy(F.desc("n_rows"), F.asc("value"))
+    return so_far.withColumn("rank", F.row_number().over(ranking) - 1).where(F.col("rank") < top)
+
+
 def nominal(col: Column, name: str, n_values: int) -> Column:
     """Attach ML nominal-attribute metadata, so assemblers and trees treat the
     column as a category with ``n_values`` levels."""
@@ -63,7 +81,9 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, column: str, out: str
     if fill is not None:
         key = F.coalesce(key, F.lit(fill))
     keyed = df.withColumn("_key", key)
-    joined = join_small(keyed, d, [*by, "_key"], how="left")
+    # Without groups, ranks are unique, so the last finite cut also bounds the rows left.
+    bound = int(splits[-2]) if splits is not None and not by else None
+    joined = join_small(keyed, d, [*by, "_key"], how="left", bound=bound)
     if splits is not None:
         value = nominal(tier_of_rank(F.col("_rank"), splits), out, len(splits) - 1)
     else:

@@ -47,6 +47,20 @@ def regression_metrics(scored: DataFrame, label: str = "label",
         "'rmse', sqrt(mse), 'mae', mae) AS (metric, value)")
 
 
+def error_table(scored: DataFrame, segments: dict[str, Column], guess: float) -> DataFrame:
+    """Errors of ``prediction`` against ``label`` over all rows and over the rows of each value of each segment.
+
+    Returns ``column_name`` (``all``, with a null ``value``, or a segment's name), ``value``, ``n_test``, ``mean_label``,
+    ``bias``, ``mae`` and ``rmse``, and ``baseline_mae`` and ``baseline_rmse``, the errors of always predicting ``guess``."""
+    groups = [F.struct(F.lit(name).alias("column_name"), value.cast("double").alias("value"))
+              for name, value in {"all": F.lit(None), **segments}.items()]
+    miss, flat = F.col("prediction") - F.col("label"), F.lit(guess) - F.col("label")
+    return (scored.select("label", "prediction", F.explode(F.array(*groups)).alias("_g")).groupBy("_g.column_name", "_g.value")
+            .agg(F.count(F.lit(1)).alias("n_test"), F.avg("label").alias("mean_label"), F.avg(miss).alias("bias"),
+                 F.avg(F.abs(miss)).alias("mae"), F.sqrt(F.avg(miss * miss)).alias("rmse"),
+                 F.avg(F.abs(flat)).alias("baseline_mae"), F.sqrt(F.avg(flat * flat)).alias("baseline_rmse")))
+
+
 @dataclass
 class Tuning:
     best_model: object

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 
 RECORDS = "ontime_records"
 
+# A single tree's settings where none are tuned.
+DEFAULT_TREE = {"maxDepth": 5, "maxBins": 32, "minInstancesPerNode": 1, "minInfoGain": 0.0}
+
 # Candidate grids of the tuned model families.
 TREE_GRID = [{"maxDepth": d, "maxBins": b, "minInstancesPerNode": m, "minInfoGain": g}
              for d in (3, 5, 7, 10) for b in (32, 35, 40) for m in (1, 3, 5, 7) for g in (0.0, 0.2)]
@@ -171,12 +174,13 @@ def tune_report(family: str, sets: TrainingSets, parallelism: int | None = None)
     return report
 
 
-def compare(sets: TrainingSets, families=("tree", "forest", "boosted"),
-            parallelism: int | None = None) -> DataFrame:
-    """Held-out metrics of the tuned families side by side on one shared split."""
+def compare(sets: TrainingSets, families=("tree", "forest", "boosted"), parallelism: int | None = None,
+            report: Callable[[Report], None] = lambda r: None) -> DataFrame:
+    """Held-out metrics of the tuned families side by side on one shared split; ``report`` is told of each as it is done."""
     out = None
     for fam in families:
         r = tune_report(fam, sets, parallelism)
+        report(r)
         m = r.metrics.select(F.lit(fam).alias("model"), "metric", "value")
         m = freeze(m)
         out = m if out is None else out.unionByName(m)
@@ -224,8 +228,7 @@ def _fit_default(spark, folder, estimator) -> DataFrame:
 
 def fit_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Test-row predictions of one default regression tree (depth 5, 32 bins)."""
-    return _fit_default(spark, folder, tree_estimator(maxDepth=5, maxBins=32, minInstancesPerNode=1,
-                                                      minInfoGain=0.0))
+    return _fit_default(spark, folder, tree_estimator(**DEFAULT_TREE))
 
 
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,32 +354,7 @@ def compare_model_families(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-# ---------------------------------------------------------------- applying the model
-
-def score_rows(report: Report, fitted: FittedPreparation, typed_new: DataFrame) -> DataFrame:
-    """Predict new typed rows with a tuned model and the preparation fitted at
-    training time (same columns, training fill values and airport dictionary;
-    unseen airports in the last tier).  No row is dropped for a missing label."""
-    prepared = fitted.transform(typed_new)
-    names = [c for c in FEATURES if c in prepared.columns]
-    rows = with_vector(assemble(prepared, names))
-    return report.model.transform(rows).select(*ROW_KEY, "prediction")
-
-
-def score_new_flights(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Predictions of the tuned tree for the flights of the drop folder, written as Parquet."""
-    from tarmac.plans.drop_folder import ingest_drop_folder
-    from tarmac.plans.prepare import typed_flights
-    from tarmac.sources.files import write_parquet
-    from tarmac.sources.storage import scratch_path
-
-    sets = flight_training_sets(spark, folder)
-    report = tune_report("tree", sets)
-    sets.release()
-    new_rows = typed_flights(ingest_drop_folder(spark, folder))
-    scored = score_rows(report, sets.fitted, new_rows)
-    return write_parquet(scored, out or scratch_path(spark, "predictions"))
-
+# ---------------------------------------------------------------- the application
 
 MODEL_CHOICES = {1: ("tree",), 2: ("forest",), 3: ("boosted",), 4: ("tree", "forest", "boosted")}
 
@@ -384,22 +362,21 @@ MODEL_CHOICES = {1: ("tree",), 2: ("forest",), 3: ("boosted",), 4: ("tree", "for
 def run_delay_application(spark: SparkSession, folder: str, choice: int | None = None,
                           out: str | None = None) -> DataFrame:
     """The application: validate the model choice (1 tree, 2 forest, 3 boosted
-    stumps, 4 all; any other value, or none, ends the run with an empty table), ingest
-    the delivery files to Parquet, then tune and evaluate the chosen families on one split."""
-    empty = spark.createDataFrame([], "model string, metric string, value double")
+    stumps, 4 all; any other value, or none, ends the run with a message and an empty table), ingest
+    the delivery files to Parquet, then tune and evaluate the chosen families on one split.
+
+    Prints how long the ingest and each family's training took."""
     if choice not in MODEL_CHOICES:
-        log.error("model choice must be 1 (tree), 2 (forest), 3 (boosted stumps) or 4 (all); got %r", choice)
-        return empty
+        print(f"The model choice must be 1 (tree), 2 (forest), 3 (boosted stumps) or 4 (all), not {choice!r}.")
+        return spark.createDataFrame([], "model string, metric string, value double")
     from tarmac.plans.ingest import ingest_flight_files
 
     started = time.time()
     combined = ingest_flight_files(spark, folder, out)
-    log.info("ingest finished in %.1f s", time.time() - started)
+    print(f"Ingest: {time.time() - started:.1f} s")
     sets = training_sets(combined)
-    started = time.time()
-    result = compare(sets, MODEL_CHOICES[choice])
+    result = compare(sets, MODEL_CHOICES[choice], report=lambda r: print(f"Training of {r.family}: {r.fit_seconds:.1f} s"))
     sets.release()
-    log.info("training finished in %.1f s", time.time() - started)
     return result
 
 

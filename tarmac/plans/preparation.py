@@ -136,6 +136,15 @@ def imputed(labelled: DataFrame, stats: DataFrame) -> DataFrame:
     return fill_constant(fill_means(labelled, IMPUTED_NUMERIC, fills), MISSING_AIRPORT, KEPT_CATEGORICAL)
 
 
+def impute_constant(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled rows with missing airports as the text 0; numbers keep their gaps."""
+    return fill_constant(labelled_flights(records(spark, folder)), MISSING_AIRPORT, KEPT_CATEGORICAL)
+
+
+IMPUTE_CONSTANT_SQL = (f"SELECT * REPLACE (coalesce(Origin, '0') AS Origin, coalesce(Dest, '0') AS Dest) "
+                       f"FROM ({typed_select()}) WHERE ArrDelay IS NOT NULL")
+
+
 def impute_mean_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """impute_mean computed separately for every delivery file."""
     labelled = labelled_flights(records(spark, folder))

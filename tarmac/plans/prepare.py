@@ -14,7 +14,7 @@ statistic is fitted per delivery file instead, still in the same scans.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -99,6 +99,15 @@ def fit_preparation(labelled: DataFrame, by: Sequence[str] = (),
     return FittedPreparation(numeric, categorical, dropped, fills, dictionary, by)
 
 
+def preparation_from_stats(stats: Mapping, dictionary: DataFrame, numeric: Sequence[str] = KEPT_NUMERIC,
+                           categorical: Sequence[str] = KEPT_CATEGORICAL) -> FittedPreparation:
+    """The preparation that column statistics and airport ranks of the labelled rows make, wherever they were summed."""
+    features = [c for c in numeric if c != LABEL]
+    dropped = sparse_columns(stats, features + list(categorical), SPARSE_NUMERATOR, SPARSE_DENOMINATOR)
+    fills = fill_values_from_row(stats, [c for c in features if c not in dropped])
+    return FittedPreparation(list(numeric), list(categorical), dropped, fills, dictionary)
+
+
 def prepared_columns(labelled: DataFrame, numeric: Sequence[str] = KEPT_NUMERIC,
                      categorical: Sequence[str] = KEPT_CATEGORICAL) -> list[str]:
     """The prepared table's value columns in order (sparse ones left out), from
