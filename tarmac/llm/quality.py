@@ -68,16 +68,20 @@ def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
 def host_rates(counts: DataFrame, host: str) -> DataFrame:
     """Per host, the shrunk shares of documents that fail the rules for all (``base_rate``) and that show each sign of trouble.
 
-    The beta prior has the mean and variance of the hosts' own rates; where these do not vary, every
-    host gets the mean."""
+    The beta prior has the mean of the hosts' own rates, and of their variance what chance alone does not
+    explain: rates of few documents scatter even where all hosts are alike.  Where nothing is left, or every
+    host has a single document, so that the two can't be told apart, every host gets the mean."""
     broken = {"base": _base_failed(), **{name: F.col(part) > most * F.col(whole) for name, (part, whole, most) in SIGNS.items()}}
     shown = {name: F.avg(failed.cast("double")) for name, failed in broken.items()}
     hosts = counts.groupBy(host).agg(F.count("*").alias("docs"), *(rate.alias(name) for name, rate in shown.items()))
-    prior = hosts.agg(*(x for name in shown for x in (F.avg(name).alias(f"{name}_mean"), F.var_samp(name).alias(f"{name}_var")))).first()
+    prior = hosts.agg(*(x for name in shown for x in (F.avg(name).alias(f"{name}_mean"), F.var_samp(name).alias(f"{name}_var"))), F.avg(1 / F.col("docs")).alias("chance")).first()
     rates = []
     for name in shown:
         mean, var = prior[f"{name}_mean"] or 0.0, prior[f"{name}_var"] or 0.0
-        weight = max(0.0, mean * (1 - mean) / var - 1) if var else None  # documents that the prior counts for
+        chance = prior["chance"] or 1.0
+        # The variance is mean * (1 - mean) * (apart + (1 - apart) * chance), and the prior counts for 1 / apart - 1 documents.
+        apart = (var / (mean * (1 - mean)) - chance) / (1 - chance) if var and chance < 1 else 0.0
+        weight = max(0.0, 1 / apart - 1) if apart > 0 else None
         rates.append((F.lit(mean) if weight is None else (F.col(name) * F.col("docs") + mean * weight) / (F.col("docs") + weight)).alias(f"{name}_rate"))
     return hosts.select(F.col(host).alias("_host"), *rates)
 

@@ -1,3 +1,4 @@
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -50,5 +51,26 @@ def test_own_breach_and_host_weigh_together(spark):
     assert sorted(r.kept for r in both) == [False, True], "a slight breach fails where most documents break other rules"
 
 
+def test_hosts_of_one_document_are_judged_together(spark):
+    """300 texts, a tenth of them with a slight breach, on one host and on 300: the same verdicts."""
+    texts = [prose(k, 88) + " *" * 12 if k % 10 == 0 else prose(k, 100) for k in range(300)]
+    together = documents(spark, texts, source="one")
+    alone = together.withColumn("source", F.concat(F.lit("host"), "doc_id"))
+    verdicts = [{r.doc_id: r.kept for r in judged(docs).collect()} for docs in (together, alone)]
+    assert verdicts[0] == verdicts[1] and all(verdicts[0].values())
+
+
+def test_chance_is_no_difference_between_hosts(spark):
+    """Small hosts whose documents fail by chance, a fifth of them, keep near the mean; hosts that do differ keep their own rates."""
+    pick = random.Random(3)
+    counts = lambda failing: spark.createDataFrame(
+        [(f"h{h}", 5 if pick.random() < failing(h) else 50, 0, 0, 1, 0) for h in range(400) for _ in range(4)],
+        "site string, n_words int, n_symbols int, n_dup_lines int, n_lines int, n_repeat_words int")
+    alike = [r.base_rate for r in host_rates(counts(lambda h: 0.2), "site").collect()]
+    assert max(alike) - min(alike) < 0.25 and abs(sum(alike) / 400 - 0.2) < 0.03
+    unlike = [r.base_rate for r in host_rates(counts(lambda h: h % 2), "site").collect()]
+    assert sum(r < 0.05 for r in unlike) == sum(r > 0.95 for r in unlike) == 200
+
+
 def test_empty_table(spark):
     assert judged(documents(spark, [])).count() == 0
