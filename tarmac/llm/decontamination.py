@@ -31,6 +31,8 @@ WINDOW = 10
 SEGMENT = 8 << 20
 #: Bytes of benchmark text that are searched for at a time.
 BLOCK = 2 << 20
+#: Places of words that are followed up at a time in a segment.
+PLACES = 1 << 20
 #: How far from its rarest word the other words of a window may stand for a proximity match.
 REACH = 15
 
@@ -86,37 +88,42 @@ class Segment(NamedTuple):
         keys = (np.repeat(np.arange(len(terms), dtype=np.int64), counts) << 32) | positions
         return cls(first, terms, counts, np.cumsum(counts) - counts, positions, keys, max(1, int(first[-1])).bit_length())
 
-    def find(self, windows: np.ndarray, reach: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, windows: np.ndarray, reach: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Windows (rows of word hashes) and the positions where they occur: as a phrase, the first
-        word's; with ``reach``, that of a rarest word which all others stand no further away from."""
-        none = np.zeros(0, dtype=np.int64)
+        word's; with ``reach``, that of a rarest word which all others stand no further away from.
+
+        They come in parts, each from about ``PLACES`` places of the windows' rarest words."""
         if not len(self.terms) or not len(windows):
-            return none, none
+            return
         wanted = windows >> np.uint64(self.bits)
         term = np.minimum(np.searchsorted(self.terms, wanted), len(self.terms) - 1)
         present = np.flatnonzero((self.terms[term] == wanted).all(axis=1))
         term = term[present]
         order = np.argsort(self.counts[term], axis=1, kind="stable")
-        if not len(present):
-            return none, none
         rarest = np.take_along_axis(term, order[:, :1], axis=1)[:, 0]
+        for i, j in pieces(np.concatenate([[0], np.cumsum(self.counts[rarest])]), PLACES):
+            row, at = self._follow(term[i:j], order[i:j], rarest[i:j], reach)
+            yield present[i:j][row], at
+
+    def _follow(self, term: np.ndarray, order: np.ndarray, rarest: np.ndarray, reach: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some windows (rows of term numbers) occur, and where, starting from every place of their rarest words."""
         many = self.counts[rarest]
-        row = np.repeat(np.arange(len(present)), many)
+        row = np.repeat(np.arange(len(term)), many)
         at = self.positions[np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many) + np.repeat(self.starts[rarest], many)]
         text = np.searchsorted(self.first, at, side="right") - 1
         least, last = self.first[text], self.first[text + 1] - 1
         if reach is None:
             at = at - order[row, 0]
-            inside = (at >= least) & (at + windows.shape[1] - 1 <= last)
+            inside = (at >= least) & (at + term.shape[1] - 1 <= last)
             row, at, least, last = row[inside], at[inside], least[inside], last[inside]
-        for k in range(1, windows.shape[1]):
+        for k in range(1, term.shape[1]):
             place = order[row, k]
             low, high = (at + place, at + place) if reach is None else (np.maximum(least, at - reach), np.minimum(last, at + reach))
             own = term[row, place] << 32
             found = np.searchsorted(self.keys, own | low)
             there = (found < len(self.keys)) & (self.keys[np.minimum(found, len(self.keys) - 1)] <= (own | high))
             row, at, least, last = row[there], at[there], least[there], last[there]
-        return present[row], at
+        return row, at
 
 
 def _runs(flags: np.ndarray) -> list[dict]:
@@ -124,6 +131,13 @@ def _runs(flags: np.ndarray) -> list[dict]:
     return [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])]
 
 
+def _distinct_windows(items: list[tuple[int, np.ndarray]], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different runs of ``n`` words of some items, the numbers of the items that have each, and where each run's numbers end."""
+    windows, at = np.unique(np.concatenate([np.lib.stride_tricks.sliding_window_view(w, n) for _, w in items]), axis=0, return_inverse=True)
+    owners = np.unique(np.stack([at.ravel(), np.concatenate([np.full(len(w) - n + 1, k) for k, w in items])]), axis=1)
+    return windows, owners[1], np.cumsum(np.bincount(owners[0], minlength=len(windows)))
+
+
 def search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int, reach: int) -> DataFrame:
     """Hits of benchmark items (name, word hashes) in every text of the index that has any:
     ``segment``, ``place`` of the text in it, ``items`` found as phrases, ``near`` found by proximity,
@@ -135,21 +149,23 @@ def search(index: DataFrame, items: list[tuple[str, np.ndarray]], window: int, r
     names = np.array([name for name, _ in items], dtype=object)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shaped = [(n, np.concatenate([np.lib.stride_tricks.sliding_window_view(w, n) for _, w in own]),
-                   np.concatenate([np.full(len(w) - n + 1, k) for k, w in own])) for n, own in by_length.items()]
+        shaped = [(n, *_distinct_windows(own, n)) for n, own in by_length.items()]
         for batch in batches:
             for row in batch.to_pylist():
                 lists = Segment.read(row)
                 hit = np.zeros(int(lists.first[-1]), dtype=bool)
                 pairs = {kind: [np.zeros(0, dtype=np.int64)] for kind in ("items", "near")}
-                for n, windows, item in shaped:
+                for n, windows, item, ends in shaped:
                     for kind, within in (("items", None), ("near", reach)):
-                        which, at = lists.find(windows, within)
-                        text = np.searchsorted(lists.first, at, side="right") - 1
-                        pairs[kind].append(np.unique(text * len(names) + item[which]))
-                        if within is None:
-                            for k in range(n):
-                                hit[at + k] = True
+                        for which, at in lists.find(windows, within):
+                            text = np.searchsorted(lists.first, at, side="right") - 1
+                            text, which = np.divmod(np.unique(text * len(windows) + which), len(windows))
+                            many = np.diff(ends, prepend=0)[which]
+                            own = item[np.arange(int(many.sum())) + np.repeat(ends[which] - np.cumsum(many), many)]
+                            pairs[kind].append(np.unique(np.repeat(text, many) * len(names) + own))
+                            if within is None:
+                                for k in range(n):
+                                    hit[at + k] = True
                 found = {kind: np.unique(np.concatenate(own)) for kind, own in pairs.items()}
                 texts = np.unique(np.concatenate([x // len(names) for x in found.values()]))
                 if len(texts):
@@ -208,12 +224,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     texts = index.select("segment", "doc_ids", "id_nulls", "first").mapInArrow(
         texts_of, "segment long, place int, doc_id long, n_words long")
-    found = None
+    path = scratch_path(spark, "benchmark-hits")
+    search(index.limit(0), [], window, reach).write.parquet(path)
     for items in item_blocks(benchmark, block):
-        hits = search(index, items, window, reach)
-        found = hits if found is None else found.union(hits)
-    if found is None:
-        found = search(index, [], window, reach)
+        # Written before the next block is read, so the driver never holds more than one.
+        search(index, items, window, reach).write.mode("append").parquet(path)
+    found = spark.read.parquet(path)
     merged = found.groupBy("segment", "place").agg(
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("items", "near", "runs")))
     n_hit = F.coalesce(_words_hit(F.col("runs")), F.lit(0))

@@ -49,3 +49,18 @@ def test_empty_tables(spark):
     docs, items = documents(spark, ["a b"]), spark.createDataFrame([], "item_id long, text string")
     assert benchmark_hits(docs.limit(0), items).count() == 0
     assert [r.n_hit for r in benchmark_hits(docs, items).collect()] == [0]
+
+
+def test_a_word_repeated_very_often(spark):
+    """Every window of the item starts at every place of the text's one word: 4 * 10^8 pairs, of which only one window is new."""
+    docs = documents(spark, ["so " * 20_000, "so " * 9, "very " + "so " * 12 + "very"])
+    items = spark.createDataFrame([(1, "so " * 20_000), (2, "very " + "so " * 30)], "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r.items) for r in benchmark_hits(docs, items).collect()}
+    assert found == {0: (20_000, 20_000, ["1", "2"]), 1: (9, 0, []), 2: (14, 13, ["1", "2"])}
+
+
+def test_long_text(spark):
+    long = prose(7, 60_000)
+    passage = " ".join(long.split()[41_000:41_025])
+    row = benchmark_hits(documents(spark, [long]), spark.createDataFrame([(1, passage)], "item_id long, text string")).first()
+    assert (row.n_words, row.n_hit, row.items) == (60_000, 25, ["1"])
