@@ -17,7 +17,7 @@ from tarmac.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in no language that the labels of ``docs`` teach."""
+    """Drop texts without letters and texts in no language that the labels of ``docs`` teach; without labels, the former only."""
     return language_id.in_known_language(docs, language_id.train_on_documents(docs))
 
 

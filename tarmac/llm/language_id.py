@@ -175,7 +175,10 @@ def languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
 def in_known_language(docs: DataFrame, network: ByteNetwork | None, least: float = 0.4) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is in a language that the network
-    knows: it has a letter, and the best language scores ``least`` or more."""
+    knows: it has a letter, and the best language scores ``least`` or more.  Without a network, because
+    no text had a language to learn from, every text with a letter stays."""
+    if network is None:
+        return docs.where(_has_letter(F.col("text")))
     classify, at = _classifier(network), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

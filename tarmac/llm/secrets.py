@@ -98,7 +98,8 @@ def scans(column: pa.Array) -> Iterator[Scan]:
 def learn(docs: DataFrame, examples: int = EXAMPLES) -> tuple[Automaton, Automaton] | None:
     """Automata of credentials and of ordinary long strings; None where the rules find no credential.
 
-    Reads all texts; takes up to ``examples`` distinct strings of each kind, chosen by hash."""
+    Reads all texts; takes up to ``examples`` distinct strings of each kind, chosen by hash.  Ordinary strings
+    count in capitals and with a capital as well: long words are rarely seen so, and would else be taken for keys."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,8 +113,9 @@ def learn(docs: DataFrame, examples: int = EXAMPLES) -> tuple[Automaton, Automat
     # a fixed number of the least hashes from each task, then of all: no task or the driver gets more
     both = [found.where(F.col("secret") == kind).select("value", least.alias("h")).distinct().orderBy("h", "value").limit(examples) for kind in (True, False)]
     taken = both[0].withColumn("secret", F.lit(True)).union(both[1].withColumn("secret", F.lit(False))).collect()
-    read = lambda kind: [_SYMBOL[np.frombuffer(r["value"].encode(), np.uint8)] for r in sorted(taken) if r["secret"] == kind]
-    credentials, ordinary = read(True), read(False)
+    named = lambda kind: [r["value"] for r in sorted(taken) if r["secret"] == kind]
+    read = lambda values: [_SYMBOL[np.frombuffer(v.encode(), np.uint8)] for v in values]
+    credentials, ordinary = read(named(True)), read([form for v in named(False) for form in (v, v.upper(), v.capitalize())])
     return (infer(credentials, len(CLASSES)), infer(ordinary, len(CLASSES))) if credentials else None
 
 
