@@ -9,11 +9,14 @@ Two texts are linked when the Jaccard similarity of their sets of five-word runs
    fixed chance however many others there are, and the walk needs no shuffle.  Runs are repeated
    until a pair at the threshold meets with the wanted recall.
 3. Classes that meet in a leaf are candidates.  Leaves are tied together through their least member
-   (a row per member, never a row per pair), and each connected group of candidates is compared by
-   brute force on the full sets: counts are exact, and a group too large for one task is dealt out
-   as blocks against blocks.
-
-Every candidate group is compared in full, whatever its size.
+   (a row per member, never a row per pair).
+4. A connected group that one task can hold is compared by brute force on the full sets.  A larger
+   one, such as all pages with the same licence, is split again: each split files a set under six
+   tokens sampled from it, and within such a bucket only sets that agree in most of all sampled
+   tokens stay tied.  What is left together is alike, and is compared in full, as blocks against
+   blocks where one task cannot hold it.
+
+Links are always decided by exact counts on the full sets.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
-from tarmac.llm.text import LOWER, NOT_SPACE, mix, pieces, text_bytes, window_hashes, word_hashes, word_spans
-from tarmac.sources.storage import scratch_path
+from tarmac.llm.text import LOWER, NOT_SPACE, PIECE, mix, pieces, text_bytes, window_hashes, word_hashes, word_spans
+from tarmac.sources.storage import freeze, scratch_path
 from tarmac.sources.tables import read_table
 
 WORDS = 5
@@ -36,8 +39,13 @@ SIMILARITY = 0.8
 #: Levels of a run.  Sets that share a passage of half their length rarely meet in four levels.
 DEPTH = 4
 RECALL = 0.998
-#: Classes compared in one task at most; a larger group is dealt out in blocks of this size.
+#: Classes compared in one task at most; a larger group is split, and dealt out in blocks of this size.
 BLOCK = 2000
+#: Tokens sampled for a bucket when a large group is split.  Texts of which a third is alike meet in
+#: one of 729 splits, those at the threshold in one of four.
+DRAWS = 6
+#: Rows in a task that compares sampled tokens, on average.
+SPLIT_ROWS = 20_000
 
 
 def runs_needed(depth: int, recall: float) -> int:
@@ -81,6 +89,14 @@ def chosen_paths(tokens: np.ndarray, seeds: np.ndarray, depth: int, similarity:
     return nodes
 
 
+def sampled_tokens(tokens: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Per seed the token that comes first in an order drawn by the seed (as its place in that order).
+    Two sets agree in a sample with a chance equal to their Jaccard similarity."""
+    step = max(1, PIECE // len(tokens))
+    return np.concatenate([((tokens[None, :] ^ s[:, None]) * (s[:, None] | np.uint64(1))).min(axis=1)
+                           for s in (seeds[i:i + step] for i in range(0, len(seeds), step))])
+
+
 def signatures(docs: DataFrame, similarity: float, depth: int, recall: float) -> DataFrame:
     """``doc_id``, ``set_id`` (null without words) and ``leaves`` of every row."""
     seeds = mix(np.arange(1, runs_needed(depth, recall) + 1, dtype=np.uint64))
@@ -121,6 +137,76 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return total
 
 
+def least_tied(ids: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The least of ``ids`` that each is tied to, directly or through others; ``linked`` says which of
+    the rows ``left`` is linked to which of ``right``."""
+    least = ids.copy()
+    while True:
+        before = least.copy()
+        for a, b, m in ((left, right, linked), (right, left, linked.T)):
+            for k in np.flatnonzero(m.any(axis=1)):
+                least[a[k]] = min(least[a[k]], least[b[m[k]]].min())
+        if (before == least).all():
+            return least
+
+
+def _tie(agreeing: float):
+    """Ties the sets of each bucket that agree in at least ``agreeing`` of their sampled tokens."""
+
+    def tie(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("pair").combine_chunks()
+        pair, ids = rows.column("pair").to_numpy(), rows.column("set_id").to_numpy()
+        own, other = (rows.column(c).to_numpy() for c in ("own", "other"))
+        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        least = ids.copy()
+        edges = np.flatnonzero(np.diff(pair)) + 1
+        for i, j in zip([0, *edges], [*edges, len(ids)]):
+            left, right = np.flatnonzero(own[i:j]), np.flatnonzero(other[i:j])
+            if len(left) and len(right):
+                among = sketch[i:j][right]
+                linked = np.array([np.count_nonzero(among == x, axis=1) >= agreeing for x in sketch[i:j][left]])
+                least[i:j] = least_tied(ids[i:j], left, right, linked)
+        tied = least < ids
+        return pa.table({"set_id": ids[tied], "least": least[tied]})
+
+    return tie
+
+
+def likely_similar(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, block: int = BLOCK) -> DataFrame:
+    """Groups of likely similar ones among ``sets`` (``set_id``, ``tokens``): ``node`` and ``component``.
+
+    For groups in which many sets share a passage without being similar.  A pair at the threshold is
+    missed ten times less often than ``recall`` allows; a set without a likely partner is left out."""
+    splits = math.ceil(math.log((1 - recall) / 10) / math.log(1 - similarity ** DRAWS))
+    seeds = mix(np.arange(1, splits * DRAWS + 1, dtype=np.uint64) << np.uint64(20))
+    places = mix(np.arange(1, DRAWS + 1, dtype=np.uint64)) | np.uint64(1)
+    # four and a half standard deviations below what a pair at the threshold agrees in
+    agreeing = len(seeds) * similarity - 4.5 * math.sqrt(len(seeds) * similarity * (1 - similarity))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            drawn = [sampled_tokens(np.frombuffer(x.as_buffer(), dtype=np.uint64), seeds) for x in batch.column(1)]
+            buckets = [mix((x.reshape(-1, DRAWS) * places).sum(axis=1, dtype=np.uint64)).view(np.int64) for x in drawn]
+            sketches = [(mix(x) >> np.uint64(56)).astype(np.uint8).tobytes() for x in drawn]
+            yield pa.record_batch([batch.column(0), pa.array(buckets, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                                  names=["set_id", "buckets", "sketch"])
+
+    path = scratch_path(sets.sparkSession, "splits")
+    sets.select("set_id", "tokens").mapInArrow(split, "set_id long, buckets array<long>, sketch binary").write.parquet(path)
+    filed = sets.sparkSession.read.parquet(path).select("set_id", "sketch", F.explode("buckets").alias("bucket"))
+    shared = freeze(filed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+                    .withColumn("blocks", F.ceil(F.col("n") / F.lit(block)).cast("int")))
+    rows = shared.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    dealt = (filed.join(shared, "bucket").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("one", F.least("block", "with")).withColumn("two", F.greatest("block", "with"))
+             .select("set_id", "sketch", F.xxhash64("bucket", "one", "two").alias("pair"),
+                     (F.col("block") == F.col("one")).alias("own"), (F.col("block") == F.col("two")).alias("other")))
+    tied = (dealt.groupBy(F.pmod("pair", F.lit(rows // SPLIT_ROWS + 1)))
+            .applyInArrow(_tie(agreeing), "set_id long, least long"))
+    return components(tied)
+
+
 def _compare(similarity: float):
     """Compares the classes of one block with those of another (or its own, if the blocks are the
     same): per class, how many documents it is linked to and the least class tied to it here."""
@@ -144,15 +230,7 @@ def _compare(similarity: float):
         links[left] += linked @ copies[right]
         if own != other:
             links[right] += linked.T @ copies[left]
-        least = ids.copy()
-        while True:
-            before = least.copy()
-            for a, b, m in ((left, right, linked), (right, left, linked.T)):
-                for k in np.flatnonzero(m.any(axis=1)):
-                    least[a[k]] = min(least[a[k]], least[b[m[k]]].min())
-            if (before == least).all():
-                break
-        return pa.table({"set_id": ids, "links": links, "least": least})
+        return pa.table({"set_id": ids, "links": links, "least": least_tied(ids, left, right, linked)})
 
     return compare
 
@@ -179,10 +257,9 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, depth: int =
     met = signed.where("set_id is not null").select("set_id", F.explode("leaves").alias("leaf"))
     hubs = met.groupBy("leaf").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
     groups = components(met.join(hubs, "leaf").where("set_id <> hub").select("set_id", "hub").distinct())
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
+    sizes = groups.groupBy("component").agg((F.count("*") > block).alias("large"))
     members = (groups.join(sizes, "component").join(classes, groups.node == classes.set_id)
-               .select("set_id", "copies", "first_id", "component", "blocks",
-                       F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block")))
+               .select("set_id", "copies", "first_id", "component", "large"))
 
     def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,7 +272,15 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, depth: int =
             .join(wanted, F.col("id").eqNullSafe(F.col("first_id"))).select("text", "expected")
             .mapInArrow(tokens_of, "set_id long, tokens binary, expected long")
             .where("set_id = expected").drop("expected").dropDuplicates(["set_id"]))
-    dealt = (members.join(sets, "set_id")
+    path = scratch_path(spark, "sets")
+    members.drop("first_id").join(sets, "set_id").write.parquet(path)
+    fetched = spark.read.parquet(path)
+    large = fetched.where("large").drop("component", "large")
+    alike = freeze(likely_similar(large, similarity, recall, block).toDF("set_id", "component"))
+    blocks = alike.groupBy("component").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
+    dealt = (fetched.where("not large").drop("large").withColumn("blocks", F.lit(1))
+             .unionByName(large.join(alike.join(blocks, "component"), "set_id"))
+             .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("set_id", "copies", "tokens", "component", "block",
                      F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two")))

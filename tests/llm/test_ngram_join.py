@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tarmac.llm.ngram_join import DEPTH, RECALL, SIMILARITY, chosen_paths, runs_needed, similar_texts
+from tarmac.llm.ngram_join import DEPTH, RECALL, SIMILARITY, chosen_paths, likely_similar, runs_needed, shingle_sets, similar_texts
 from tarmac.llm.text import mix
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -59,6 +60,18 @@ def test_recall_where_one_text_contains_the_other():
     assert missed < 2 * (1 - RECALL) * pairs
 
 
+def test_texts_with_a_common_half_are_told_apart(spark):
+    half, texts = prose(1, 100), []
+    for k in range(150):
+        texts += [half + " " + prose(1000 + k, 100)]
+    texts += [edited(t, k, 2) for k, t in enumerate(texts[:20])]
+    sets = [(k, shingle.tobytes()) for k, shingle in enumerate(shingle_sets(pa.array(texts)))]
+    found = likely_similar(spark.createDataFrame(sets, "set_id long, tokens binary"), block=50).collect()
+    assert {r.node: r.component for r in found} == {k: k % 150 for k in range(170) if k < 20 or k >= 150}
+    found = similar_texts(documents(spark, texts), block=50).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == brute_force(texts)
+
+
 def test_repeated_and_null_ids(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f", "x y z"])
     docs = docs.union(docs).withColumn("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id"))).withColumn("set_id", F.lit("own"))
