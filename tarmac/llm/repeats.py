@@ -6,9 +6,12 @@ anchor at the same distance from their start, and about one place in 185 is an a
 text that follow each other mostly share their anchor, and are handled together as one stretch.
 
 Equal stretches are counted, not compared.  Where different stretches have an anchor in common, one
-of each is fetched; what follows the anchor is put in suffix order by deep-shallow sorting, and a
-string is repeated if, among the neighbours that go on alike for long enough, another one has the
-same bytes before the anchor.
+of each is fetched.  A string has at least 184 bytes on one side of its anchor, so stretches are
+grouped by their anchor and the 184 bytes before it, or after it for strings with less before.  In
+a group, what follows the anchor is put in suffix order by deep-shallow sorting, and a string is
+repeated if, among the neighbours that go on alike for long enough, another one has the same bytes
+before the anchor.  A group too large for one task, such as the ends of a passage that very many
+texts hold, is spread over all tasks instead: its strings are hashed one by one and counted.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.suffix_sort import deep_shallow_sort
@@ -27,6 +30,8 @@ from tarmac.sources.storage import scratch_path
 from tarmac.sources.tables import read_table
 
 LENGTH, GRAM = 400, 32
+#: Different stretches that one task sorts at most; those of a larger group are counted string by string.
+GROUP = 2000
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> dict[str, np.ndarray]:
@@ -112,7 +117,44 @@ def _match(length: int):
     return match
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def _strings(length: int):
+    """Every string of each stretch: its distance from start to anchor and a hash of its bytes."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                hashes, counts, distances = [], [], []
+                for before, after in zip(part.column("before").to_pylist(), part.column("after").to_pylist()):
+                    data = np.frombuffer(before + after, dtype=np.uint8)
+                    up, down = powers(len(data) + 1)
+                    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+                    np.cumsum(BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
+                    start = np.arange(len(data) - length + 1)
+                    hashes.append(mix((sums[start + length] - sums[start]) * down[start]))
+                    distances.append(len(before) - start)
+                    counts.append(len(start))
+                row = pa.array(np.repeat(np.arange(len(part)), counts))
+                yield pa.record_batch([*(part.column(c).take(row) for c in ("place", "anchor", "stretch")),
+                                       pa.array(np.concatenate(distances)), pa.array(np.concatenate(hashes).view(np.int64))],
+                                      names=["place", "anchor", "stretch", "distance", "string"])
+
+    return strings
+
+
+def counted_repeats(rows: DataFrame, length: int) -> DataFrame:
+    """What ``_match`` finds, by counting every string: for groups of any size."""
+    strings = rows.select("place", "anchor", "stretch", "before", "after").mapInArrow(
+        _strings(length), "place long, anchor long, stretch long, distance long, string long")
+    same = ["place", "distance", "string"]
+    twice = strings.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").select(*same)
+    own = ("place", "anchor", "stretch")
+    run = F.col("distance") - F.row_number().over(Window.partitionBy(*own).orderBy("distance"))
+    return (strings.join(twice, same, "left_semi").withColumn("run", run).groupBy(*own, "run")
+            .agg(F.max("distance").alias("far"), F.min("distance").alias("near")).select("anchor", "stretch", "far", "near"))
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, group: int = GROUP) -> DataFrame:
     """What is left of every text of ``docs`` (``doc_id``, ``text``) without its repeated strings.
 
     Texts are UTF-8 bytes; every byte of a string of ``length`` bytes that starts at two places or
@@ -123,6 +165,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("key"))
     long = texts.where(F.octet_length("text") >= length).select("key", "text")
     numbers = ("anchor", "stretch", "first", "last", "at")
+    half = (length - gram) // 2
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,12 +195,25 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
             text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
             first, last, at = (rows.field(n).to_numpy() + offsets[text] for n in numbers[2:])
             cut = lambda a, b: pa.array([data[x:y].tobytes() for x, y in zip(a, b)], pa.binary())
-            yield pa.record_batch([*(rows.field(n) for n in numbers), cut(first, at), cut(at, last + length)], names=[*numbers, "before", "after"])
+            # strings with enough bytes before the anchor, then the others, which have enough after it
+            for low, high, side in ((first, np.minimum(last, at - half), (at - half, at)),
+                                    (np.maximum(first, at - half + 1), last, (at + gram, at + gram + half))):
+                some = np.flatnonzero(low <= high)
+                low, high, place, base = low[some], high[some], at[some], offsets[text[some]]
+                yield pa.record_batch([*(rows.field(n).take(pa.array(some)) for n in numbers[:2]), *(pa.array(x - base) for x in (low, high, place)),
+                                       cut(low, place), cut(place, high + length), cut(side[0][some], side[1][some])],
+                                      names=[*numbers, "before", "after", "side"])
 
     # The same columns as in the last join, so that Spark shuffles the texts once for both.
-    fetched = (texts.join(wanted, "key").select("doc_id", "text", "own").mapInArrow(fetch, ", ".join(f"{n} long" for n in numbers) + ", before binary, after binary")
-               .dropDuplicates(["anchor", "stretch"]))
-    partly = fetched.groupBy("anchor").applyInArrow(_match(length), "anchor long, stretch long, far long, near long")
+    around = scratch_path(spark, "surroundings")
+    (texts.join(wanted, "key").select("doc_id", "text", "own").mapInArrow(fetch, ", ".join(f"{n} long" for n in numbers) + ", before binary, after binary, side binary")
+     .withColumn("place", F.xxhash64("anchor", "side", F.col("at") - F.col("first") >= half)).drop("side")
+     .dropDuplicates(["anchor", "stretch", "place"]).write.parquet(around))
+    fetched = spark.read.parquet(around)
+    groups = fetched.groupBy("place").agg(F.count("*").alias("n")).where("n > 1")
+    sorted_here = fetched.join(groups.where(F.col("n") <= group).select("place"), "place", "left_semi")
+    partly = (sorted_here.groupBy("place").applyInArrow(_match(length), "anchor long, stretch long, far long, near long")
+              .union(counted_repeats(fetched.join(groups.where(F.col("n") > group).select("place"), "place", "left_semi"), length)))
     whole = filed.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("key", "first", F.col("last") + length)
     spans = (filed.join(partly, ["anchor", "stretch"]).select("key", F.col("at") - F.col("far"), F.col("at") - F.col("near") + length)
              .union(whole).toDF("key", "start", "end").distinct()
