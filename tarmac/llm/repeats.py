@@ -6,12 +6,14 @@ anchor at the same distance from their start, and about one place in 185 is an a
 text that follow each other mostly share their anchor, and are handled together as one stretch.
 
 Equal stretches are counted, not compared.  Where different stretches have an anchor in common, one
-of each is fetched.  A string has at least 184 bytes on one side of its anchor, so stretches are
-grouped by their anchor and the 184 bytes before it, or after it for strings with less before.  In
-a group, what follows the anchor is put in suffix order by deep-shallow sorting, and a string is
-repeated if, among the neighbours that go on alike for long enough, another one has the same bytes
-before the anchor.  A group too large for one task, such as the ends of a passage that very many
-texts hold, is spread over all tasks instead: its strings are hashed one by one and counted.
+of each is fetched; what follows the anchor is put in suffix order by deep-shallow sorting, and a
+string is repeated if, among the neighbours that go on alike for long enough, another one has the
+same bytes before the anchor.
+
+An anchor with more stretches than one task should hold is divided.  A string has at least 184 bytes
+on one side of its anchor, so its strings are grouped by the 184 bytes before it, or after it for
+those with less before.  A group that is still too large, such as the ends of a passage that very
+many texts hold, is spread over all tasks: its strings are hashed one by one and counted.
 """
 
 from __future__ import annotations
@@ -184,8 +186,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, gro
     found.join(again, "anchor", "left_semi").write.parquet(repeated)
     filed = spark.read.parquet(repeated)
     kinds = filed.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "at")).alias("one"))
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = kinds.join(mixed, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "stretch", "one.first", "one.last", "one.at")).alias("own"))
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor", (F.col("kinds") > group).alias("large"))
+    wanted = kinds.join(mixed, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "stretch", "one.first", "one.last", "one.at", "large")).alias("own"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,26 +196,30 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, gro
             rows = own.flatten()
             text = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
             first, last, at = (rows.field(n).to_numpy() + offsets[text] for n in numbers[2:])
+            large = rows.field("large").to_numpy(zero_copy_only=False)
             cut = lambda a, b: pa.array([data[x:y].tobytes() for x, y in zip(a, b)], pa.binary())
-            # strings with enough bytes before the anchor, then the others, which have enough after it
-            for low, high, side in ((first, np.minimum(last, at - half), (at - half, at)),
-                                    (np.maximum(first, at - half + 1), last, (at + gram, at + gram + half))):
-                some = np.flatnonzero(low <= high)
+            # whole stretches; of divided anchors, strings with enough bytes before the anchor, then those with enough after it
+            for those, low, high, side in ((~large, first, last, (at, at)),
+                                           (large, first, np.minimum(last, at - half), (at - half, at)),
+                                           (large, np.maximum(first, at - half + 1), last, (at + gram, at + gram + half))):
+                some = np.flatnonzero(those & (low <= high))
                 low, high, place, base = low[some], high[some], at[some], offsets[text[some]]
                 yield pa.record_batch([*(rows.field(n).take(pa.array(some)) for n in numbers[:2]), *(pa.array(x - base) for x in (low, high, place)),
-                                       cut(low, place), cut(place, high + length), cut(side[0][some], side[1][some])],
-                                      names=[*numbers, "before", "after", "side"])
+                                       cut(low, place), cut(place, high + length), cut(side[0][some], side[1][some]),
+                                       pa.array(large[some])], names=[*numbers, "before", "after", "side", "large"])
 
     # The same columns as in the last join, so that Spark shuffles the texts once for both.
     around = scratch_path(spark, "surroundings")
-    (texts.join(wanted, "key").select("doc_id", "text", "own").mapInArrow(fetch, ", ".join(f"{n} long" for n in numbers) + ", before binary, after binary, side binary")
-     .withColumn("place", F.xxhash64("anchor", "side", F.col("at") - F.col("first") >= half)).drop("side")
+    (texts.join(wanted, "key").select("doc_id", "text", "own").mapInArrow(fetch, ", ".join(f"{n} long" for n in numbers) + ", before binary, after binary, side binary, large boolean")
+     .withColumn("place", F.when(F.col("large"), F.xxhash64("anchor", "side", F.col("at") - F.col("first") >= half)).otherwise(F.col("anchor"))).drop("side")
      .dropDuplicates(["anchor", "stretch", "place"]).write.parquet(around))
     fetched = spark.read.parquet(around)
-    groups = fetched.groupBy("place").agg(F.count("*").alias("n")).where("n > 1")
-    sorted_here = fetched.join(groups.where(F.col("n") <= group).select("place"), "place", "left_semi")
-    partly = (sorted_here.groupBy("place").applyInArrow(_match(length), "anchor long, stretch long, far long, near long")
-              .union(counted_repeats(fetched.join(groups.where(F.col("n") > group).select("place"), "place", "left_semi"), length)))
+    divided = fetched.where("large")
+    groups = divided.groupBy("place").agg(F.count("*").alias("n")).where("n > 1")
+    part = lambda which: divided.join(groups.where(which).select("place"), "place", "left_semi")
+    partly = (fetched.where("not large").unionByName(part(F.col("n") <= group))
+              .groupBy("place").applyInArrow(_match(length), "anchor long, stretch long, far long, near long")
+              .union(counted_repeats(part(F.col("n") > group), length)))
     whole = filed.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("key", "first", F.col("last") + length)
     spans = (filed.join(partly, ["anchor", "stretch"]).select("key", F.col("at") - F.col("far"), F.col("at") - F.col("near") + length)
              .union(whole).toDF("key", "start", "end").distinct()

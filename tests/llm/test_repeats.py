@@ -39,7 +39,7 @@ def test_a_passage_in_very_many_surroundings(spark):
     texts = [prose(100 + k, 3 + k % 60) + " " + passage[k % 7:] + " " + prose(300 + k, 3 + k % 50) for k in range(80)]
     texts += [prose(100, 3)[-40:] + " " + passage + " " + prose(300, 3)[:30] + "x"] * 2
     expected = dict(enumerate(brute_force(texts, 400)))
-    for group in (3, 2000):  # counted string by string, and sorted
+    for group in (3, 30, 2000):  # counted string by string, some of them, and all sorted
         found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(documents(spark, texts), group=group).collect()}
         assert found == expected
 
