@@ -58,7 +58,7 @@ def stream_labelled_rows(spark: SparkSession, landing: str, schema: StructType,
 
 def _dated(df: DataFrame) -> DataFrame:
     """Rows with a real flight date, as ``flight_date``."""
-    real = date_checks("Year", "Month", "DayofMonth", "DayOfWeek")[0].isNull()  # no 'bad_date' violation
+    real = ~date_checks("Year", "Month", "DayofMonth", "DayOfWeek")[0].broken  # no 'bad_date' violation
     date = F.make_date(F.when(real, F.col("Year")), F.when(real, F.col("Month")), F.when(real, F.col("DayofMonth")))
     return df.withColumn("flight_date", date).where(F.col("flight_date").isNotNull())
 
