@@ -1,7 +1,7 @@
 """Structured Streaming ingest of landing delivery files.
 
-Every job reads a landing folder with the file source (one file per
-micro-batch, oldest first), keeps its progress in a checkpoint folder and
+Every job reads a landing folder with the file source (oldest files first, many
+in a micro-batch), keeps its progress in a checkpoint folder and
 writes through either the exactly-once file sink or ``foreachBatch`` with
 writes keyed by batch id, so a batch replayed after a restart overwrites its
 own output instead of adding to it.  ``run_to_end`` drives a query until
@@ -11,7 +11,7 @@ stopped job resumes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,13 +22,18 @@ from tarmac.plans.drop_folder import flight_lines, typed_drop_rows
 from tarmac.plans.layout import FLIGHT_COLUMNS, FLIGHT_IDENTITY, LABEL
 from tarmac.plans.prepare import labelled_flights
 from tarmac.sources.lines import bad_lines, header_table, name_matches
+from tarmac.sources.storage import freeze
+
+
+#: Enough files to keep a cluster busy; what a job returns does not depend on it.
+FILES_PER_BATCH = 1000
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """Files of ``landing`` (one level of subfolders, e.g. one per delivery) as a stream,
     processed in modification-time order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
             .option("latestFirst", False).parquet(f"{landing.rstrip('/')}/*"))
 
 
@@ -68,7 +73,7 @@ def stream_monthly_delay(spark: SparkSession, landing: str, schema: StructType,
     """Per-month counts and mean arrival delay, dropping rows whose flight date is
     more than ``allowed_lateness_days`` before the latest flight date of earlier files.
 
-    A flight day is late as a whole, so each batch is one aggregate per day, with late
+    A file's flight day is late as a whole, so each batch is one aggregate per file and day, with late
     days marked.  It is kept under its batch id below ``out``, with the latest flight
     date up to then; a batch replayed after a restart writes the same again.  Returns
     (table, rows dropped as late since the stream first began)."""
@@ -79,16 +84,21 @@ def stream_monthly_delay(spark: SparkSession, landing: str, schema: StructType,
         session = batch.sparkSession
         before = session.read.parquet(f"{out}/latest/batch_id={batch_id - 1}").first()[0] if batch_id else None
         latest = F.lit(before).cast("date")
-        late = F.col("flight_date") < F.date_sub(latest, allowed_lateness_days)
-        days = f"{out}/days/batch_id={batch_id}"
-        (_dated(batch).groupBy("flight_date", "Year", "Month")
-         .agg(F.count(F.lit(1)).alias("n_flights"), F.count(delay).alias("n_labelled"),
-              F.sum(delay.cast("long")).alias("sum_delay"))
-         .withColumn("late", F.coalesce(late, F.lit(False))).write.mode("overwrite").parquet(days))
-        (session.read.parquet(days).agg(F.greatest(F.max("flight_date"), latest).alias("latest"))
+        daily = freeze(_dated(batch).groupBy("landed", "flight_date", "Year", "Month")
+                       .agg(F.count(F.lit(1)).alias("n_flights"), F.count(delay).alias("n_labelled"),
+                            F.sum(delay.cast("long")).alias("sum_delay")))
+        # One row per file of the batch: what the files before it reached.
+        earlier = Window.orderBy("landed").rowsBetween(Window.unboundedPreceding, -1)
+        reached = daily.groupBy("landed").agg(F.max("flight_date").alias("last")).select(
+            "landed", F.greatest(F.max("last").over(earlier), latest).alias("reached"))
+        late = F.col("flight_date") < F.date_sub("reached", allowed_lateness_days)
+        (daily.join(F.broadcast(reached), "landed").withColumn("late", F.coalesce(late, F.lit(False))).drop("landed", "reached")
+         .write.mode("overwrite").parquet(f"{out}/days/batch_id={batch_id}"))
+        (daily.agg(F.greatest(F.max("flight_date"), latest).alias("latest"))
          .write.mode("overwrite").parquet(f"{out}/latest/batch_id={batch_id}"))
 
-    run_to_end(landing_stream(spark, landing, schema).writeStream.foreachBatch(write_batch)
+    landed = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("landed")
+    run_to_end(landing_stream(spark, landing, schema).select("*", landed).writeStream.foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint))
     days = spark.read.parquet(f"{out}/days")
     dropped = days.where("late").agg(F.coalesce(F.sum("n_flights"), F.lit(0))).first()[0]

@@ -96,7 +96,9 @@ def test_labelled_stream_equals_batch(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in want.collect())
 
 
-def test_monthly_delay_drops_late_days_and_impossible_dates(spark, scratch):
+@pytest.mark.parametrize("files, batches", [(1, 2), (1000, 1)])
+def test_monthly_delay_drops_late_days_and_impossible_dates(spark, scratch, monkeypatch, files, batches):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", files)
     # Made-up flights: the second file has one from long before the first file's, and one on 31 February.
     rows = [("a", 2019, 3, 10, "5"), ("a", 2019, 3, 11, "NA"), ("b", 2019, 4, 1, "7"), ("b", 2018, 12, 1, "9"), ("b", 2019, 2, 31, "1")]
     df = spark.createDataFrame(rows, "src_file string, Year int, Month int, DayofMonth int, ArrDelay string").withColumn("DayOfWeek", F.lit(1))
@@ -104,3 +106,4 @@ def test_monthly_delay_drops_late_days_and_impossible_dates(spark, scratch):
     table, dropped = streams.stream_monthly_delay(spark, f"{scratch}/landing", df.schema, f"{scratch}/state", f"{scratch}/ckpt")
     assert sorted(map(tuple, table.collect())) == [(2019, 3, 2, 1, 5.0), (2019, 4, 1, 1, 7.0)]
     assert dropped == 1
+    assert len([name for name in os.listdir(f"{scratch}/state/days") if name.startswith("batch_id=")]) == batches
