@@ -154,3 +154,33 @@ def test_tree_depth_cuts_score_like_separate_fits(spark):
     for key in a:
         assert a[key] == pytest.approx(b[key], rel=1e-9), key
     assert fast.best_params == slow.best_params
+
+
+def test_forest_sizes_share_their_trees(spark):
+    import random
+    from tarmac.operators.modeling import tune_forest_sizes
+    rnd = random.Random(17)
+    rows = [(f"f{i % 4}", i, [float(rnd.randint(0, 30)), float(rnd.randint(0, 6)), float(rnd.random())],
+             float(rnd.randint(-20, 60))) for i in range(600)]
+    df = with_vector(spark.createDataFrame(rows, "src_file string, line_no long, features array<double>, label_d double"))
+    df = df.withColumn("fold", fold_of(["src_file", "line_no"])).cache()
+    grid = [{"numTrees": n, "subsamplingRate": 0.8} for n in (1, 2, 6)]
+    made = []
+
+    def make(**params):
+        made.append(params["numTrees"])
+        return modeling.forest_estimator(maxDepth=3, **params)
+
+    fast = tune_forest_sizes(make, df, grid, "fold", 5, 4, param_columns=modeling.FOREST_COLUMNS)
+    assert sorted(made[:-1]) == [1] * 5 + [6] * 5 and made[-1] == fast.best_params["numTrees"]
+    slow = cross_validate(modeling.forest_estimator(maxDepth=3), grid, df, "fold", 4, 5, 7, modeling.FOREST_COLUMNS)
+    a, b = ({r.num_trees: r.mean_rmse for r in t.scores.collect()} for t in (fast, slow))
+    assert a[1] == pytest.approx(b[1], rel=1e-9) and a[6] == pytest.approx(b[6], rel=1e-9)
+    assert a[2] == pytest.approx(b[2], rel=0.1)
+
+
+def test_training_rows_are_dealt_into_parts_that_a_task_can_hold(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    assert modeling.in_parts(rows, 500) is rows
+    parts = modeling.in_parts(rows, 100)
+    assert parts.rdd.getNumPartitions() == 10 and parts.count() == 1000
