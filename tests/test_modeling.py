@@ -184,3 +184,22 @@ def test_training_rows_are_dealt_into_parts_that_a_task_can_hold(spark):
     assert modeling.in_parts(rows, 500) is rows
     parts = modeling.in_parts(rows, 100)
     assert parts.rdd.getNumPartitions() == 10 and parts.count() == 1000
+
+
+def test_one_full_part_is_dealt_out_though_others_are_nearly_empty(spark):
+    rows = spark.range(0, 1000, 1, 1).union(spark.range(0, 10, 1, 10))
+    dealt = modeling.in_parts(rows, 200)
+    held = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 1010 and max(held) <= 220
+    assert modeling.in_parts(spark.range(0), 200).count() == 0
+
+
+def test_deep_forests_are_the_same_with_remembered_nodes(spark):
+    import random
+    rnd = random.Random(19)
+    rows = [([float(rnd.randint(0, 30)), float(rnd.randint(0, 6))], float(rnd.randint(-20, 60))) for _ in range(500)]
+    df = with_vector(spark.createDataFrame(rows, "features array<double>, label_d double")).cache()
+    tuned = modeling.FAMILIES["forest"][0](numTrees=3, subsamplingRate=0.8)
+    assert tuned.getCacheNodeIds()
+    plain = modeling.forest_estimator(**modeling.FOREST_FIXED, numTrees=3, subsamplingRate=0.8)
+    assert tuned.fit(df).toDebugString.split("\n")[1:] == plain.fit(df).toDebugString.split("\n")[1:]
