@@ -12,6 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
+
+from tarmac.functions.packing import pack, unpack
 
 
 def collapse_copies(df: DataFrame, scope: Sequence[str], compare: Sequence[str],
@@ -55,13 +58,13 @@ def version_changes(df: DataFrame, key: Sequence[str], file: str, landed: str, l
     Returns ``file``, ``line`` (of the newer version), ``column_name``, ``old_file``, ``old_value``, ``new_value``.
 
     Rows are reduced to one per key and file before they meet, so a key has as many as there are files at most."""
-    values = F.array(*[F.col(c).cast("string") for c in compare])
-    versions = df.groupBy(*key, file).agg(F.max(F.struct(F.col(line), F.col(landed), values.alias("values"))).alias("_v"))
+    texts = [StructField(c, StringType()) for c in compare]
+    versions = df.groupBy(*key, file).agg(F.max(F.struct(F.col(line), F.col(landed), pack(texts).alias("values"))).alias("_v"))
     earlier = Window.partitionBy(*key).orderBy(f"_v.{landed}", file)
     pairs = versions.select(file, "_v", F.lag(F.struct(F.col(file).alias("file"), "_v.values")).over(earlier).alias("_old"))
-    both = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_old.values")[i].alias("old_value"), F.col("_v.values")[i].alias("new_value"))
-                     for i, c in enumerate(compare)])
+    old, new = unpack(F.col("_old.values"), texts), unpack(F.col("_v.values"), texts)
+    both = F.array(*[F.struct(F.lit(c).alias("column_name"), old[c].alias("old_value"), new[c].alias("new_value")) for c in compare])
     changed = F.filter(both, lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
-    return (pairs.where(F.col("_old").isNotNull())
+    return (pairs.where(F.col("_old.values") != F.col("_v.values"))
             .select(file, F.col(f"_v.{line}").alias(line), F.col("_old.file").alias("old_file"), F.explode(changed).alias("_c"))
             .select(file, line, "_c.column_name", "old_file", "_c.old_value", "_c.new_value"))
