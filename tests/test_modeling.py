@@ -134,6 +134,25 @@ def test_boosted_round_prefixes_score_like_separate_fits(spark):
         assert score == pytest.approx(sum(per) / 5, rel=1e-9)
 
 
+def test_boosted_tuning_fits_only_the_winner(spark):
+    """Candidates are scored from sums over pairs of bins, so their number costs no fits; a skewed feature keeps its rare values."""
+    from tarmac.operators.modeling import cut_points, tune_boosted_rounds
+    # Made-up rows: the second feature is 1 in one row of fifty, and shifts the label there.
+    df = with_vector(spark.range(3000).selectExpr("array(double(id % 7), double(id % 50 = 0), double(id)) AS features",
+                                                  "double(id % 7 + 90 * int(id % 50 = 0)) AS label_d", "int(id div 50 % 5) AS fold"))
+    made = []
+
+    def make(**params):
+        made.append(params)
+        return modeling.boosted_estimator(**params)
+
+    tuned = tune_boosted_rounds(make, df, [1, 8], [0.1, 0.4])
+    assert [p for p in made if p] == [tuned.best_params] == [{"maxIter": 8, "stepSize": 0.4}]
+    assert min(r.mean_rmse for r in tuned.scores.collect()) < 1
+    cuts = cut_points(df, "vec", 3, 32)
+    assert cuts[0].tolist() == [0.5, 1.5, 2.5, 3.5, 4.5, 5.5] and cuts[1].tolist() == [0.5] and len(cuts[2]) == 31
+
+
 def test_tree_depth_cuts_score_like_separate_fits(spark):
     import random
     from tarmac.operators.modeling import tune_tree
