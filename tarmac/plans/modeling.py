@@ -52,8 +52,8 @@ BOOSTED_COLUMNS = [("maxIter", "rounds", "int"), ("stepSize", "step_size", "doub
 STUMP_FEATURES = ["Month", "DayofMonth", "DayOfWeek", "Origin_cat", "Dest_cat"]
 
 
-# What a task holds of the training rows while trees are grown: a few hundred MB.
-ROWS_PER_TASK = 2_000_000
+# Training rows of a task while trees are grown: at about 350 bytes a row, under 200 MB.
+ROWS_PER_TASK = 500_000
 
 
 @dataclass

@@ -205,6 +205,11 @@ def test_training_rows_are_dealt_into_parts_that_a_task_can_hold(spark):
     assert parts.rdd.getNumPartitions() == 10 and parts.count() == 1000
 
 
+def test_a_task_reads_no_more_than_it_can_hold_of_flights():
+    """While trees are boosted, a training row of the 13 features takes about 350 bytes of what a task reads."""
+    assert modeling.ROWS_PER_TASK * 350 < 200e6
+
+
 def test_one_full_part_is_dealt_out_though_others_are_nearly_empty(spark):
     rows = spark.range(0, 1000, 1, 1).union(spark.range(0, 10, 1, 10))
     dealt = modeling.in_parts(rows, 200)
