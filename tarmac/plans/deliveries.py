@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.packing import pack
 from tarmac.operators.current_table import merge_into_table
 from tarmac.operators.deliveries import collapse_copies, version_changes
 from tarmac.operators.validation import check_rows, date_checks, flag_checks, integer_text_checks
@@ -91,8 +92,12 @@ VALIDATE_FLIGHT_ROWS_SQL = " UNION ALL ".join(
 
 def repeated_line_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery file: rows, distinct flight lines and the share of rows that
-    repeat an earlier line of the same file."""
-    kept = deduplicate_file_lines(read_table(spark, folder, RECORDS)).select("src_file", "n_copies")
+    repeat an earlier line of the same file.
+
+    Only counts are asked for, so lines are compared by the SHA-256 of their values."""
+    raw = read_table(spark, folder, RECORDS)
+    line = F.unhex(F.sha2(pack([raw.schema[c] for c in FLIGHT_COLUMNS]), 256)).alias("line")
+    kept = collapse_copies(raw.select("src_file", "line_no", line), ["src_file"], ["line"], "line_no")
     return kept.groupBy("src_file").agg(
         F.sum("n_copies").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_lines"),
         ((F.sum("n_copies") - F.count(F.lit(1))) / F.sum("n_copies")).alias("repeated_share"))

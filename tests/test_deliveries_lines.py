@@ -96,3 +96,20 @@ def test_no_matching_delivery_file_fails(spark):
         delivery_files(lines)
     ok = spark.createDataFrame([("a.csv.bz2", 1, "x")], "src_file string, line_no long, line string")
     assert delivery_files(ok).count() == 1
+
+
+def test_repeated_lines_are_counted_by_digests(spark, scratch):
+    """Whole lines are compared, but only short digests of them are grouped."""
+    from tarmac.plans.deliveries import repeated_line_share
+    from tarmac.plans.layout import FLIGHT_COLUMNS, INTEGER_COLUMNS
+
+    # Made-up rows: a copy, and rows that differ in which of two columns is null or empty.
+    changes = [{}, {}, {"Origin": None, "Dest": "A"}, {"Origin": "A", "Dest": None}, {"Origin": "", "Dest": "A"}]
+    rows = [("f1" if i < 5 else "f2", i, *[({c: 1 if c in INTEGER_COLUMNS else "x" for c in FLIGHT_COLUMNS} | own)[c] for c in FLIGHT_COLUMNS])
+            for i, own in enumerate([*changes, {}])]
+    schema = "src_file string, line_no long, " + ", ".join(f"{c} {'int' if c in INTEGER_COLUMNS else 'string'}" for c in FLIGHT_COLUMNS)
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/ontime_records.parquet")
+    found = repeated_line_share(spark, scratch)
+    assert sorted(map(tuple, found.collect())) == [("f1", 5, 4, 0.2), ("f2", 1, 1, 0.0)]
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert moved and not any("TailNum" in line for line in moved)
