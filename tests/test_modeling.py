@@ -175,6 +175,24 @@ def test_tree_depth_cuts_score_like_separate_fits(spark):
     assert fast.best_params == slow.best_params
 
 
+def test_tree_tuning_fits_only_the_winner(spark):
+    """All candidates are scored from sums taken level by level, so neither folds nor bins nor leaf sizes cost fits."""
+    from tarmac.operators.modeling import tune_tree
+    df = with_vector(spark.range(900).selectExpr("array(double(id % 7), double(id % 90)) AS features",
+                                                 "double(int(id % 7 > 3) * 20 + id % 3) AS label_d", "int(id div 9 % 5) AS fold"))
+    made = []
+
+    def make(**params):
+        made.append(params)
+        return modeling.tree_estimator(**params)
+
+    grid = [{"maxDepth": d, "maxBins": b, "minInstancesPerNode": m} for d in (1, 3) for b in (8, 16) for m in (1, 400)]
+    tuned = tune_tree(make, df, grid, param_columns=[("maxDepth", "max_depth", "int"), ("minInstancesPerNode", "least", "int")])
+    assert [p for p in made if p] == [tuned.best_params] and tuned.best_model.depth >= 1
+    assert {r.mean_rmse > 5 for r in tuned.scores.collect() if r.least == 400} == {True}  # no split leaves 400 rows on both sides
+    assert min(r.mean_rmse for r in tuned.scores.collect()) < 1
+
+
 def test_forest_sizes_share_their_trees(spark):
     import random
     from tarmac.operators.modeling import tune_forest_sizes
